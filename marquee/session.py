@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,10 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            "this job cuts lineage with checkpoints: set spark.checkpoint.dir to a folder "
-            "that every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "this job cuts lineage with checkpoints: set spark.checkpoint.dir to a folder "
+                "that every executor can reach"
+            )
+        # A single-machine session has no shared storage to name; its own disk is the cluster.
+        configured = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
