@@ -69,13 +69,15 @@ def with_row_ordinal(df: DataFrame, order: Sequence[str | Column], name: str = "
 
 
 def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                       name: str = "seq", partitions: int | None = None) -> DataFrame:
+                       name: str = "seq", partitions: int | None = None,
+                       size_name: str | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each group, following ``order``.
 
     Rows whose group key has a null get a null number.  A group spread over
     several range partitions is numbered piecewise: each (group, partition)
     cell is numbered locally and shifted by the group's rows in earlier
-    partitions, so a hot group is processed by many tasks.
+    partitions, so a hot group is processed by many tasks.  ``size_name``
+    also attaches the number of rows of the group.
     """
     group = list(group)
     laid = range_layout(df, [*group, *order], partitions)
@@ -87,7 +89,8 @@ def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str
     cells = (
         laid.groupBy(*cell).agg(F.count(F.lit(1)).alias("__n"))
         .select(*[F.col(c).alias(f"__c_{c}") for c in cell],
-                F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior"))
+                F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior"),
+                F.sum("__n").over(Window.partitionBy(*group)).alias("__size"))
     )
     cond = [local[c].eqNullSafe(cells[f"__c_{c}"]) for c in cell]
     out = local.join(cells, cond, "left")
@@ -95,7 +98,9 @@ def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str
     for g in group:
         has_group = has_group & F.col(g).isNotNull()
     out = out.withColumn(name, F.when(has_group, F.col("__prior") + F.col("__local")).cast("bigint"))
-    return out.drop(_PID, _MID, _TIE, "__local", "__prior", *[f"__c_{c}" for c in cell])
+    if size_name:
+        out = out.withColumn(size_name, F.col("__size"))
+    return out.drop(_PID, _MID, _TIE, "__local", "__prior", "__size", *[f"__c_{c}" for c in cell])
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
