@@ -9,15 +9,21 @@ N / (capacity + 1), where N is the number of input rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import attach_scalars, with_group_ordinal
 
+# Python workers receive this module's functions by value, so executors need
+# numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prune(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count and drop what reaches zero."""
