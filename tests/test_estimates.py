@@ -140,3 +140,17 @@ def test_models_meet_their_bounds(spark, small_root):
     pos, neg = probs[labels == 1], np.sort(probs[labels == 0])
     auc = (np.searchsorted(neg, pos, "left") + np.searchsorted(neg, pos, "right")).sum() / 2 / (len(pos) * len(neg))
     assert auc >= 0.5
+
+
+def test_chunked_similarity_equals_single_chunk(spark, small_root):
+    from marquee.functions.columns import is_valid_rating
+    from marquee.operators.similarity import cosine_neighbors
+    from marquee.plans.quality import current_ratings
+    from marquee.sources import tables
+    cur = current_ratings(tables.ratings(spark, small_root)).where(is_valid_rating("rating")) \
+        .select("user_id", "item_id", "rating")
+
+    def rounded(df):
+        return {(r.item_id, r.rank, r.neighbor_id, round(r.similarity, 9), r.n_common) for r in df.collect()}
+
+    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4)) == rounded(cosine_neighbors(cur, 10))
