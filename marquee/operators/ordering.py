@@ -27,28 +27,21 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def partition_count(df: DataFrame, partitions: int | None = None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_layout(df: DataFrame, order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, materialised in the checkpoint folder.
 
     Adds ``__pid`` (the frozen partition) and ``__mid`` (consecutive inside a
     partition, following the sort).  Exact copies are split across partitions
-    by a tie breaker, so no key forces all its rows into one task.
+    by a tie breaker, so no key forces all its rows into one task.  Without an
+    explicit ``partitions`` the shuffle starts from spark.sql.shuffle.partitions
+    and adaptive execution merges neighbouring ranges to the advisory size,
+    which keeps the ranges in order.
     """
     checkpoint_root(df.sparkSession)
-    n = partition_count(df, partitions)
     cols = _order_columns(order) + [F.col(_TIE)]
-    laid = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .checkpoint(eager=True)
-    )
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(partitions, *cols) if partitions else keyed.repartitionByRange(*cols)
+    laid = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     return laid.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
 
 

@@ -33,8 +33,7 @@ def write_sorted_splits(df: DataFrame, path: str, by: Sequence[str], order: Sequ
     takes its rows from each range in turn, so part files read in name order
     are globally sorted.  Earlier output under ``path`` is replaced.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df if presorted else df.repartitionByRange(n, *order)
+    ranged = df if presorted else df.repartitionByRange(*order)
     lines = ranged.select(*by, *order, tsv_line(line_columns).alias("value"))
     (lines.sortWithinPartitions(*by, *order)
      .select(*by, "value")
