@@ -96,6 +96,11 @@ def is_valid_rating(rating: str | Column) -> Column:
     return F.coalesce(col(rating).isin(*VALID_RATINGS), F.lit(False))
 
 
+def valid_rating_filter(rating: str | Column) -> Column:
+    """Filter form of ``is_valid_rating``: a plain IN list, which Parquet scans can push down."""
+    return col(rating).isin(*VALID_RATINGS)
+
+
 def valid_rating_or_null(rating: str | Column) -> Column:
     return F.when(is_valid_rating(rating), col(rating))
 
