@@ -29,6 +29,8 @@ def local_session(app: str = "marquee", cores: int = 8, checkpoint_dir: str | No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files of DataFrames that are no longer referenced are removed by the cleaner.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
