@@ -154,3 +154,12 @@ def test_chunked_similarity_equals_single_chunk(spark, small_root):
         return {(r.item_id, r.rank, r.neighbor_id, round(r.similarity, 9), r.n_common) for r in df.collect()}
 
     assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4)) == rounded(cosine_neighbors(cur, 10))
+
+
+def test_ranking_quality_matches_hand_count(spark):
+    from marquee.plans.recommend import ranking_quality
+    recommended = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 12)], "user_id bigint, item_id bigint")
+    relevant = spark.createDataFrame([(1, 10), (1, 12), (2, 13), (4, 10)], "user_id bigint, item_id bigint")
+    row = ranking_quality(recommended, relevant, k=2).first()
+    # Users 1 and 2 have both lists: precision (1/2 + 0) / 2, recall (1/2 + 0) / 2.
+    assert (row.n_users, row.precision_at_10, row.recall_at_10) == (2, 0.25, 0.25)
