@@ -50,7 +50,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     component_id is the smallest user id in the component: labels start as
     each user's own id and the minimum is propagated user -> item -> user
-    until no label changes.
+    until no label changes.  Each round also jumps pointers: a user whose
+    label names another user takes that user's label when it is smaller, so
+    long chains collapse in about log(length) rounds instead of length.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select("user_id", "item_id").distinct().checkpoint(eager=True)
@@ -59,7 +61,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         items = (e.join(users, "user_id").groupBy("item_id").agg(F.min("label").alias("label"))
                  .checkpoint(eager=True))
-        new_users = (e.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label"))
+        hop = (e.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label")))
+        parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("__parent"))
+        new_users = (hop.join(parent, "label", "left")
+                     .select("user_id", F.least("label", F.coalesce("__parent", "label")).alias("label"))
                      .checkpoint(eager=True))
         changed = new_users.join(users.withColumnRenamed("label", "__old"), "user_id") \
             .where(F.col("label") != F.col("__old")).count()

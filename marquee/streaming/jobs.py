@@ -156,12 +156,19 @@ def daily_counts_after_lateness(ratings: DataFrame, lateness: str = "2 days") ->
     )
 
 
-def deduplicated(ratings: DataFrame) -> DataFrame:
+def deduplicated(ratings: DataFrame, lateness: str | None = None) -> DataFrame:
     """Pass each delivered line once: later copies of a (file_name, line_no) are dropped.
 
     Seen keys live in the state store and survive restarts with the checkpoint.
+    Without ``lateness`` every key is kept forever (exact); with it, keys are
+    forgotten once the load-time watermark passes them, which bounds the
+    state at the price of letting through a copy that arrives later than
+    ``lateness`` after the first.
     """
-    return ratings.dropDuplicates(["file_name", "line_no"])
+    keys = ["file_name", "line_no"]
+    if lateness is None:
+        return ratings.dropDuplicates(keys)
+    return ratings.withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(keys)
 
 
 def run_append(stream: DataFrame, sink: str, checkpoint: str, partition_by: Sequence[str] = ()) -> StreamingQuery:

@@ -163,3 +163,13 @@ def test_ranking_quality_matches_hand_count(spark):
     row = ranking_quality(recommended, relevant, k=2).first()
     # Users 1 and 2 have both lists: precision (1/2 + 0) / 2, recall (1/2 + 0) / 2.
     assert (row.n_users, row.precision_at_10, row.recall_at_10) == (2, 0.25, 0.25)
+
+
+def test_components_of_a_long_chain(spark):
+    from marquee.operators.graph import connected_components
+    # A path user 0 - item 0 - user 1 - item 1 - ... plus a separate pair.
+    edges = [(u, u) for u in range(30)] + [(u + 1, u) for u in range(29)] + [(100, 500)]
+    df = spark.createDataFrame(edges, "user_id bigint, item_id bigint")
+    got = {(r.node_type, r.node_id): (r.component_id, r.component_size) for r in connected_components(df).collect()}
+    assert all(v == (0, 60) for k, v in got.items() if k != ("user", 100) and k != ("item", 500))
+    assert got[("user", 100)] == (100, 2) and got[("item", 500)] == (100, 2)
