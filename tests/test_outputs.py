@@ -4,8 +4,6 @@ import glob
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from marquee.operators import ingest as I
 from marquee.plans import ingest, profiling, segments, splits
 from marquee.sources import tables
@@ -102,4 +100,3 @@ def test_no_python_in_core_plans(spark, small_root):
                ingest.ingest_rating_lines(spark, small_root)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
