@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +41,41 @@ def write_sorted_splits(df: DataFrame, path: str, by: Sequence[str], order: Sequ
      .write.mode("overwrite").partitionBy(*by).text(path))
 
 
+VERSION = "version"
+
+
+def current_version(spark, path: str) -> int | None:
+    """Highest published version of a versioned table, or None when nothing is published yet."""
+    try:
+        versions = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return None if versions is None else int(versions)
+
+
+def read_current(spark, path: str) -> DataFrame:
+    """The latest published version of a versioned table (the version column dropped)."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {path}")
+    return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` as one change.
+    """Replace a versioned table with ``df`` as one change and return the new contents.
 
-    ``df`` may read the table it replaces, so it is first materialised in the
-    checkpoint folder; the overwrite then commits through Spark's output
-    committer, and readers see either the old or the new table files.
+    The rows are materialised in the checkpoint folder first (``df`` may read
+    the table it replaces), then written as a new ``version=<n>`` folder under
+    ``path``.  The folder appears when Spark's output committer commits the
+    job, so readers of :func:`read_current` see the old version or the new
+    one, never a mix; earlier versions stay untouched.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     frozen = df.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    previous = current_version(spark, path)
+    version = 1 if previous is None else previous + 1
+    frozen.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    return read_current(spark, path)

@@ -77,30 +77,49 @@ def latest_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFr
 
 # --- rating file ingest --------------------------------------------------------------------
 
-def load_rating_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Parse newly delivered rating lines into one file sink partitioned by outcome.
+PARSERS = {"rating": (I.parse_rating_lines, I.RATING_FIELDS), "member": (I.parse_member_lines, I.MEMBER_FIELDS),
+           "title": (I.parse_title_lines, I.TITLE_FIELDS)}
+
+
+def load_lines(spark: SparkSession, kind: str, source: str, sink: str, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse newly delivered lines ('rating', 'member' or 'title') into one file sink partitioned by outcome.
 
     'good' rows carry the typed fields, 'bad' rows the line and a reason.  One
     sink means one commit per micro-batch, so a batch lands in both outcomes
     or in neither, and the sink's log plus the checkpoint make a restart load
     no line twice and skip none.
     """
-    parsed = I.parse_rating_lines(read_stream(spark, source, max_files_per_trigger))
+    parse, _ = PARSERS[kind]
+    parsed = parse(read_stream(spark, source, max_files_per_trigger))
     out = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
     writer = out.writeStream.format("parquet").option("path", sink).partitionBy("outcome").outputMode("append")
     return run(writer, checkpoint)
 
 
+def load_rating_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """:func:`load_lines` for tab-separated rating lines."""
+    return load_lines(spark, "rating", source, sink, checkpoint, max_files_per_trigger)
+
+
+def loaded_rows(spark: SparkSession, kind: str, sink: str) -> DataFrame:
+    """Typed rows committed by :func:`load_lines`."""
+    _, fields = PARSERS[kind]
+    return spark.read.parquet(sink).where(F.col("outcome") == "good").select("file_name", "line_no", *fields)
+
+
+def quarantined_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """Rejected lines committed by :func:`load_lines`, with their reason."""
+    return spark.read.parquet(sink).where(F.col("outcome") == "bad").select("file_name", "line_no", "line", "reason")
+
+
 def loaded_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    """Typed rows committed by :func:`load_rating_lines`."""
-    return spark.read.parquet(sink).where(F.col("outcome") == "good").select(
-        "file_name", "line_no", *I.RATING_FIELDS
-    )
+    return loaded_rows(spark, "rating", sink)
 
 
 def quarantined_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).where(F.col("outcome") == "bad").select("file_name", "line_no", "line", "reason")
+    return quarantined_rows(spark, sink)
 
 
 # --- running aggregates -------------------------------------------------------------------

@@ -64,11 +64,13 @@ def test_golden_member_lines(spark):
 
 
 def test_upsert_replaces_table_and_is_idempotent(spark, small_root):
+    from marquee.sources.sinks import current_version, read_current
     target = os.path.join(tempfile.mkdtemp(prefix="marquee-members-"), "members")
     first = {tuple(r) for r in ingest.upsert_members(spark, small_root, target).collect()}
     again = {tuple(r) for r in ingest.upsert_members(spark, small_root, target).collect()}
     assert first == again
-    assert spark.read.parquet(target).count() == len(first)
+    assert current_version(spark, target) == 2
+    assert {tuple(r) for r in read_current(spark, target).collect()} == first
 
 
 def _plan(df):
