@@ -52,6 +52,12 @@ def profile_ratings(ratings: DataFrame, k: int = 10) -> RatingProfile:
     )
 
 
+def write_profile(profile: RatingProfile | MemberProfile, out_dir: str) -> None:
+    """Write every table of a profile as Parquet under ``out_dir/<table>`` (replacing earlier output)."""
+    for name, df in vars(profile).items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
 def profile_members(members: DataFrame, bins: int = 30) -> MemberProfile:
     """Exact distinct counts of member attributes, frequency tables and an age histogram."""
     return MemberProfile(
@@ -153,9 +159,16 @@ WHERE b.lo IS NOT NULL
 """
 
 
-def explore_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """One-row profile of the rating value: count, min, max, total, mean and population deviation."""
-    return profile_ratings(tables.ratings(spark, root)).summary
+def explore_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One-row profile of the rating value: count, min, max, total, mean and population deviation.
+
+    With ``out_dir`` the per-user and per-item activity tables, the rating
+    distribution and the top-ten lists are written there as well.
+    """
+    result = profile_ratings(tables.ratings(spark, root))
+    if out_dir:
+        write_profile(result, out_dir)
+    return result.summary
 
 
 EXPLORE_RATINGS_SQL = """
@@ -165,9 +178,16 @@ FROM ratings
 """
 
 
-def explore_members(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distinct user ids, genders, occupations and zip codes among members."""
-    return profile_members(tables.members(spark, root)).summary
+def explore_members(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Exact distinct user ids, genders, occupations and zip codes among members.
+
+    With ``out_dir`` the occupation and gender frequency tables and the age
+    histogram are written there as well.
+    """
+    result = profile_members(tables.members(spark, root))
+    if out_dir:
+        write_profile(result, out_dir)
+    return result.summary
 
 
 EXPLORE_MEMBERS_SQL = """

@@ -102,3 +102,14 @@ def test_no_python_in_core_plans(spark, small_root):
                ingest.ingest_rating_lines(spark, small_root)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_profiles_write_their_tables(spark, small_root):
+    out = tempfile.mkdtemp(prefix="marquee-profile-")
+    profiling.explore_ratings(spark, small_root, out_dir=os.path.join(out, "ratings"))
+    profiling.explore_members(spark, small_root, out_dir=os.path.join(out, "members"))
+    top = spark.read.parquet(os.path.join(out, "ratings", "top_items")).orderBy("rank").collect()
+    assert [r.rank for r in top] == list(range(1, 11))
+    assert spark.read.parquet(os.path.join(out, "members", "age_histogram")).count() == 30
+    per_user = spark.read.parquet(os.path.join(out, "ratings", "per_user"))
+    assert per_user.agg({"n": "sum"}).first()[0] == tables.ratings(spark, small_root).count()
