@@ -153,10 +153,10 @@ def test_chunked_similarity_equals_single_chunk(spark, small_root):
     def rounded(df):
         return {(r.item_id, r.rank, r.neighbor_id, round(r.similarity, 9), r.n_common) for r in df.collect()}
 
-    reference = rounded(cosine_neighbors(cur, 10))
-    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4)) == reference
-    assert rounded(cosine_neighbors(cur, 10, block=16, dense_blocks=0)) == reference
-    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4, dense_blocks=0)) == reference
+    expected = rounded(cosine_neighbors(cur, 10))
+    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4)) == expected
+    assert rounded(cosine_neighbors(cur, 10, block=16, dense_blocks=0)) == expected
+    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4, dense_blocks=0)) == expected
 
 
 def test_ranking_quality_matches_hand_count(spark):
