@@ -76,24 +76,24 @@ def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str
     laid = range_layout(df, [*group, *order], partitions)
     cell = [*group, _PID]
     local = laid.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*cell).orderBy(*_order_columns(order), F.col(_TIE)))
+        "__go_local", F.row_number().over(Window.partitionBy(*cell).orderBy(*_order_columns(order), F.col(_TIE)))
     )
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     cells = (
-        laid.groupBy(*cell).agg(F.count(F.lit(1)).alias("__n"))
-        .select(*[F.col(c).alias(f"__c_{c}") for c in cell],
-                F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__prior"),
-                F.sum("__n").over(Window.partitionBy(*group)).alias("__size"))
+        laid.groupBy(*cell).agg(F.count(F.lit(1)).alias("__go_n"))
+        .select(*[F.col(c).alias(f"__go_c_{c}") for c in cell],
+                F.coalesce(F.sum("__go_n").over(earlier), F.lit(0)).alias("__go_prior"),
+                F.sum("__go_n").over(Window.partitionBy(*group)).alias("__go_size"))
     )
-    cond = [local[c].eqNullSafe(cells[f"__c_{c}"]) for c in cell]
+    cond = [local[c].eqNullSafe(cells[f"__go_c_{c}"]) for c in cell]
     out = local.join(cells, cond, "left")
     has_group = F.lit(True)
     for g in group:
         has_group = has_group & F.col(g).isNotNull()
-    out = out.withColumn(name, F.when(has_group, F.col("__prior") + F.col("__local")).cast("bigint"))
+    out = out.withColumn(name, F.when(has_group, F.col("__go_prior") + F.col("__go_local")).cast("bigint"))
     if size_name:
-        out = out.withColumn(size_name, F.col("__size"))
-    return out.drop(_PID, _MID, _TIE, "__local", "__prior", "__size", *[f"__c_{c}" for c in cell])
+        out = out.withColumn(size_name, F.col("__go_size"))
+    return out.drop(_PID, _MID, _TIE, "__go_local", "__go_prior", "__go_size", *[f"__go_c_{c}" for c in cell])
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -176,3 +176,14 @@ def test_components_of_a_long_chain(spark):
     got = {(r.node_type, r.node_id): (r.component_id, r.component_size) for r in connected_components(df).collect()}
     assert all(v == (0, 60) for k, v in got.items() if k != ("user", 100) and k != ("item", 500))
     assert got[("user", 100)] == (100, 2) and got[("item", 500)] == (100, 2)
+
+
+def test_stratified_quotas_are_exact_even_when_candidates_fall_short(spark):
+    from marquee.operators.sketches import stratified_sample
+    rows = [(21, i) for i in range(500)] + [(u, i) for u in range(1, 40) for i in range(u)]
+    df = spark.createDataFrame(rows, "user_id bigint, v bigint")
+    for spread, slack in ((6.0, 10), (0.0, 0)):
+        got = {r.user_id: r["count"] for r in stratified_sample(df, "user_id", 0.1, 7, spread, slack)
+               .groupBy("user_id").count().collect()}
+        sizes = {u: sum(1 for uu, _ in rows if uu == u) for u in {u for u, _ in rows}}
+        assert all(int(0.1 * n) <= got.get(u, 0) <= int(0.1 * n) + 1 for u, n in sizes.items())
