@@ -113,3 +113,32 @@ def test_profiles_write_their_tables(spark, small_root):
     assert spark.read.parquet(os.path.join(out, "members", "age_histogram")).count() == 30
     per_user = spark.read.parquet(os.path.join(out, "ratings", "per_user"))
     assert per_user.agg({"n": "sum"}).first()[0] == tables.ratings(spark, small_root).count()
+
+
+def test_golden_rating_lines(spark):
+    # Invented delivered lines, one per odd case.
+    cases = {
+        1: ("21\t5\t4\t1554416608", (21, 5, 4.0, 1554416608)),
+        2: (" 21 \t5\t 4\t1554416608 ", (21, 5, 4.0, 1554416608)),
+        3: ("21\t2\t2\t1550333350\r", (21, 2, 2.0, 1550333350)),
+        4: ("21\t499\t5\t1593166264\t", (21, 499, 5.0, 1593166264)),
+        5: ("149\t2\t4\t1609527278\tweb", (149, 2, 4.0, 1609527278)),
+        6: ("182\t4\t3.5\t1647970839", (182, 4, 3.5, 1647970839)),
+        7: ("1\t2\t9\t3", (1, 2, 9.0, 3)),
+        8: ("", None),
+        9: ("user id\titem id\trating\ttimestamp", None),
+        10: ("142,18,4,1570777665", None),
+        11: ("309\t436\t1", None),
+        12: ("٣٥٥\t١٤٦\t٣\t١٥٧٥٥٧٨٦٧٦", None),
+        13: ("1\t2\t3\t4294967296", None),
+        14: ("1\t2\tfive\t100", None),
+        15: ("1\t2\tNaN\t100", None),
+    }
+    lines = spark.createDataFrame([("f", n, text) for n, (text, _) in cases.items()],
+                                  "file_name string, line_no bigint, line string")
+    parsed = I.parse_rating_lines(lines)
+    good = {r.line_no: (r.user_id, r.item_id, r.rating, r.ts) for r in I.good_rows(parsed, I.RATING_FIELDS).collect()}
+    assert good == {n: want for n, (_, want) in cases.items() if want is not None}
+    reasons = {r.line_no: r.reason for r in I.quarantined(parsed).collect()}
+    assert set(reasons) == {n for n, (_, want) in cases.items() if want is None}
+    assert all(reasons.values())
