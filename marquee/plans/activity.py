@@ -1,8 +1,8 @@
-"""Activity jobs: rating sessions per user and the monthly drift of rating behaviour."""
+"""Activity jobs: rating sessions per user, the monthly drift of rating behaviour and item trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
@@ -54,3 +54,31 @@ SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS
                   for s in range(1, 6))}
 FROM ratings WHERE ts IS NOT NULL GROUP BY 1
 """
+
+
+def item_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per item and UTC calendar quarter of rating time: valid ratings, their mean, and the change
+    of the mean from the item's previous quarter with ratings (null for its first).
+
+    Ratings collapse to one row per (item, quarter) first, so the per-item
+    window only sees a handful of quarters however popular the item is.
+    """
+    r = tables.ratings(spark, root).where(
+        F.col("item_id").isNotNull() & F.col("ts").isNotNull() & C.valid_rating_filter("rating"))
+    quarters = r.groupBy("item_id", F.trunc(C.utc_date("ts"), "quarter").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    previous = F.lag("mean_rating").over(Window.partitionBy("item_id").orderBy("quarter"))
+    return quarters.withColumn("mean_change", F.col("mean_rating") - previous)
+
+
+ITEM_RATING_TREND_SQL = f"""
+WITH q AS (SELECT item_id,
+                  CAST(date_trunc('quarter', DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER)) AS DATE)
+                    AS quarter,
+                  count(*) AS n_ratings, avg(rating) AS mean_rating
+           FROM ratings WHERE item_id IS NOT NULL AND ts IS NOT NULL AND {VALID}
+           GROUP BY 1, 2)
+SELECT item_id, quarter, n_ratings, mean_rating,
+       mean_rating - lag(mean_rating) OVER (PARTITION BY item_id ORDER BY quarter) AS mean_change
+FROM q
+"""
