@@ -82,3 +82,40 @@ SELECT item_id, quarter, n_ratings, mean_rating,
        mean_rating - lag(mean_rating) OVER (PARTITION BY item_id ORDER BY quarter) AS mean_change
 FROM q
 """
+
+
+def member_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC calendar month with ratings: active users, users active in the previous month who
+    rate again (retained) and who rate nothing (churned).
+
+    Ratings collapse to distinct (user, month) pairs; shifting them one month
+    and joining on (user, month) finds continuing users, so no per-user
+    sequence is ever held in one task.
+    """
+    r = tables.ratings(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    active = r.select("user_id", C.utc_month("ts").alias("month")).distinct()
+    months = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
+    carried = active.select("user_id", F.add_months("month", 1).alias("month"))
+    flagged = carried.join(active.withColumn("__again", F.lit(True)), ["user_id", "month"], "left")
+    moves = flagged.groupBy("month").agg(
+        F.count_if(F.col("__again").isNotNull()).alias("retained_users"),
+        F.count_if(F.col("__again").isNull()).alias("churned_users"))
+    return months.join(moves, "month", "left").select(
+        "month", "active_users", F.coalesce("retained_users", F.lit(0)).alias("retained_users"),
+        F.coalesce("churned_users", F.lit(0)).alias("churned_users"))
+
+
+MEMBER_CHURN_BY_MONTH_SQL = """
+WITH a AS (SELECT DISTINCT user_id,
+                  CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER)) AS DATE) AS month
+           FROM ratings WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+  m AS (SELECT month, count(*) AS active_users FROM a GROUP BY month),
+  c AS (SELECT CAST(p.month + INTERVAL 1 MONTH AS DATE) AS month,
+               count(*) FILTER (WHERE n.user_id IS NOT NULL) AS retained_users,
+               count(*) FILTER (WHERE n.user_id IS NULL) AS churned_users
+        FROM a p LEFT JOIN a n ON n.user_id = p.user_id AND n.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)
+        GROUP BY 1)
+SELECT m.month, m.active_users, coalesce(c.retained_users, 0) AS retained_users,
+       coalesce(c.churned_users, 0) AS churned_users
+FROM m LEFT JOIN c ON c.month = m.month
+"""
