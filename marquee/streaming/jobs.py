@@ -19,6 +19,7 @@ then stops.  Called again later it picks up only new files.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,24 @@ from marquee.operators import ingest as I
 BATCH = "batch_id"
 
 
+def _glob_escape(text: str) -> str:
+    """Escape the characters Hadoop path globs treat specially."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", text)
+
+
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts for a table stored as one file or as a folder."""
+    """A path the file stream source accepts for a table stored as one file or as a folder.
+
+    The source takes a glob; naming the table inside braces matches it whether
+    it is a single Parquet file or a folder of them.
+    """
     folder, name = os.path.split(path.rstrip("/"))
-    return os.path.join(folder, "{" + name + "}")
+    return os.path.join(_glob_escape(folder), "{" + _glob_escape(name) + "}")
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table; the schema is taken from the files present now."""
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.parquet(_glob_escape(path)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
