@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm import decontamination, quality_model, simhash
 from marquee.llm.repeated_bytes import remove_repeated_bytes
 from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.sources.tables import read_table
@@ -25,3 +26,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from each document because a 20-word passage around them was seen earlier."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), length=20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the near-duplicate group it belongs to."""
+    groups = simhash.simhash_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in a 10-word window of a benchmark item."""
+    found = decontamination.benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document by an additive model that never saw a fifth of the labels."""
+    documents = read_table(spark, folder, "documents")
+    model = quality_model.train(documents, read_table(spark, folder, "labels").filter(~quality_model.held_out()))
+    return quality_model.score(documents, model).select(
+        "doc_id", quality_model.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
