@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, quality_model, simhash
+from marquee.llm import decontamination, quality_model, simhash, warc
+from marquee.llm.license_scan import scan_licenses
+from marquee.llm.packing import default_vocabulary, pack_documents
+from marquee.llm.quality_rules import judge_quality
 from marquee.llm.repeated_bytes import remove_repeated_bytes
 from marquee.llm.repeated_passages import remove_repeated_passages
+from marquee.session import scratch_folder
 from marquee.sources.tables import read_table
 
 
@@ -47,3 +51,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.train(documents, read_table(spark, folder, "labels").filter(~quality_model.held_out()))
     return quality_model.score(documents, model).select(
         "doc_id", quality_model.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text signals of each document and the verdict of rules with certified thresholds."""
+    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices found in each document."""
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    joined = lambda name: F.array_join(name, ",")
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        joined("phrase_labels").alias("base_labels"), joined("labels").alias("labels"), "score")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then read every record back."""
+    archive = scratch_folder(spark, "warc")
+    index = warc.write_archives(read_table(spark, folder, "pages"), archive)
+    return warc.read_records(index, archive, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of sequences of at most 1024 tokens."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), default_vocabulary(), size=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
