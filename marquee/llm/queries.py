@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, quality_model, simhash, warc
 from marquee.llm.license_scan import scan_licenses
+from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.packing import default_vocabulary, pack_documents
 from marquee.llm.quality_rules import judge_quality
 from marquee.llm.repeated_bytes import remove_repeated_bytes
@@ -35,7 +36,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the near-duplicate group it belongs to."""
     groups = simhash.simhash_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("group")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +78,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of at most 1024 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"), default_vocabulary(), size=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from each document because an equal or nearly equal one was seen earlier."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), distance=2)
+    return cleaned.withColumn("kept", F.sha2(F.col("kept").cast("binary"), 256)).withColumnRenamed("kept", "kept_sha256")

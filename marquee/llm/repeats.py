@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import mix
@@ -24,8 +24,8 @@ DOCUMENT_KEY = ["id_key", "text_key"]
 RUNS = "seed long, content long, id_key long, text_key long, start int, windows int, anchor int, copies int"
 
 
-def with_document_keys(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with a key that needs no unique ids.
+def with_document_keys(documents: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` and ``text`` (and ``more``) with a key that needs no unique ids.
 
     Rows equal in both columns share the key, and get the same result.  Null
     texts count as empty; documents without an id sort first.
@@ -36,6 +36,7 @@ def with_document_keys(documents: DataFrame) -> DataFrame:
         text.alias("text"),
         F.coalesce("doc_id", F.lit(-(2**63))).alias("id_key"),
         F.xxhash64(F.col("doc_id").isNull(), text).alias("text_key"),
+        *more,
     )
 
 

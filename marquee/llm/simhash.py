@@ -8,18 +8,21 @@ distance of those that meet is verified.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.components import component_labels
+from marquee.llm.repeats import DOCUMENT_KEY, with_document_keys
 from marquee.llm.storage import materialized
+from marquee.llm.texts import from_texts
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _HASH = partial(xxhash.xxh64_intdigest, seed=42)
@@ -44,14 +47,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every row; a null text has no words."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"")
-            found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, fingerprint long")
+def fingerprints(documents: DataFrame, shingle: int, keep: Sequence[str | Column]) -> DataFrame:
+    """``keep`` and the signed 64-bit ``fingerprint`` of every row; a null text has no words."""
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts)).view(np.int64))]
+    return from_texts(documents, keep, T.StructType([T.StructField("fingerprint", T.LongType())]), compute)
 
 
 def block_masks(distance: int) -> list[int]:
@@ -149,21 +149,32 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
     return grouped.mapInArrow(_links(distance, masks), "a long, b long")
 
 
-def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 3, keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked, those without words too; ``component_id`` is the smallest ``doc_id``
     reachable over links, itself included (null only if all of the group are
-    null).  Returns ``doc_id``, ``fingerprint`` (signed 64 bits) and
-    ``component_id``, one row per input row.
+    null).  Returns ``keep``, ``fingerprint`` (signed 64 bits), ``component_id`` and
+    ``group``, which names the group even without ids, one row per input row.
     """
-    marked = materialized(fingerprints(documents, shingle), "fingerprints")
+    marked = materialized(fingerprints(documents, shingle, [F.struct(*keep).alias("kept"), "doc_id"]), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     labels = component_labels(fingerprint_links(distinct, distance))
     labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
     groups = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
-    members = labelled.join(groups, "label").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = labelled.join(groups, "label").select("fingerprint", "component_id", F.col("label").alias("group"))
+    return marked.join(members, "fingerprint").select("kept.*", "fingerprint", "component_id", "group")
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """Whole rows of ``documents``, one for each near-duplicate group.
+
+    The smallest ``doc_id`` stays; a row without id only where none of its group has one.
+    """
+    keyed = with_document_keys(documents, F.struct("*").alias("document"))
+    groups = simhash_groups(keyed, shingle, distance, keep=[F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY])
+    chosen = groups.groupBy("group").agg(F.min(F.struct("nameless", *DOCUMENT_KEY)).alias("first")).select("first.*").drop("nameless")
+    return keyed.join(chosen, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).select("document.*")

@@ -46,11 +46,15 @@ def test_groups_match_all_pairs(spark):
         rows.append((i, " ".join(text), "x"))
     rows += [(500, None, "x"), (501, " ", None), (None, rows[0][1], "x"), (None, "alone in the world", "x"), rows[2], (502, "ONE", "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string").repartition(5)
+    frame = frame.withColumnRenamed("fingerprint", "group")
     got = {(r.doc_id, r.fingerprint, r.component_id) for r in simhash.simhash_groups(frame).collect()}
     values = [simhash.fingerprint((t or "").encode(), 3) for _, t, _ in rows]
     found = brute_groups([r[0] for r in rows], values, 3)
     assert got == {(r[0], v - (v >> 63 << 64), g) for r, v, g in zip(rows, values, found)}
     assert len(set(found)) < 150
+    stay = simhash.one_of_each_group(frame)
+    assert stay.columns == frame.columns
+    assert sorted((r.doc_id for r in stay.collect()), key=str) == sorted(set(found), key=str)
 
 
 @pytest.mark.parametrize("limit", [1024, 8])
