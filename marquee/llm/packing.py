@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,19 @@ _UNSURE = re.compile("[\x1c-\x1f]")
 
 
 class TokenIds(dict):
-    """Ids of chunks of text, remembered, as little-endian unsigned 32-bit integers."""
+    """Ids of chunks of text as little-endian unsigned 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
+    The first ``limit`` different chunks, which hold the frequent ones, are remembered.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
         super().__init__()
         self._tokenizer, self._limit = tokenizer, limit
         self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self._encode(chunk)
-        if len(self) >= self._limit:
-            self.clear()
-        if len(chunk) <= 64:
+        if len(self) < self._limit and len(chunk) <= 64:
             self[chunk] = ids
         return ids
 
@@ -52,6 +54,12 @@ class TokenIds(dict):
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def known_ids(tokenizer: str) -> TokenIds:
+    """The ids that this process knows; later tasks of a worker go on with them."""
+    return TokenIds(Tokenizer.from_file(tokenizer))
+
+
 def fill_sequences(lengths: list[int], size: int, quadratic: float) -> tuple[list[tuple[int, int, int, int, int]], int]:
     """Place pieces of less than ``size`` tokens; returns (piece, start, length, sequence, offset) and the number of sequences.
 
@@ -97,7 +105,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, quadr
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TokenIds(Tokenizer.from_file(tokenizer))
+        known = known_ids(tokenizer)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []  # (doc_id, start, ids, doc_tokens) of pieces shorter than a sequence
         done: list[tuple] = []
