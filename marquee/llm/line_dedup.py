@@ -106,7 +106,7 @@ def _met_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(distance: int):
     """Compare the different lines of each key; letter counts rule most pairs out at once."""
     def pairs(ids: list[int], lines: list[str]) -> Iterator[tuple[int, int]]:
-        counts = np.array([np.bincount(np.array(list(line.encode()), np.uint8) & 63, minlength=64) for line in lines], np.int32)
+        counts = np.array([np.bincount(np.frombuffer(line.encode(), np.uint8) & 63, minlength=64) for line in lines], np.int32)
         for lag in range(1, len(ids)):
             # An edit changes one letter, of up to four bytes, for another.
             for k in np.flatnonzero(np.abs(counts[lag:] - counts[:-lag]).sum(axis=1) <= 8 * distance).tolist():
@@ -170,7 +170,8 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
     texts = keyed.join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).select("text", "wanted").mapInArrow(_met_texts, "line long, words string")
     grouped = met.join(texts, "line").repartition("key").sortWithinPartitions("key", "line")
     pairs = grouped.mapInArrow(_verify(distance), "a long, b long").distinct()
-    links = materialized(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), "line-links")
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = materialized(pairs.select(F.explode(both).alias("link")).select("link.*"), "line-links")
 
     linked = links.join(firsts.select(F.col("line").alias("b"), "first"), "b").groupBy(F.col("a").alias("line")).agg(
         F.count("*").alias("links"), F.min("first").alias("other"))
