@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM String.trim() removes from both ends.
 _CONTROL_OR_SPACE = r"[\x00-\x20]"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_PLUS_DIGITS = r"^[+]?[0-9]+$"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_PLUS_DIGITS = r"^[+]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The valid rating values: whole stars 1 to 5.
 VALID_RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -36,7 +36,7 @@ def split_fields(line: str | Column, sep: str) -> Column:
     A line made only of separators (or empty) gives an empty array.
     """
     esc = re.escape(sep)
-    stripped = F.regexp_replace(col(line), f"({esc})+$", "")
+    stripped = F.regexp_replace(col(line), rf"({esc})+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, esc, -1)
     )
@@ -49,7 +49,7 @@ def field(fields: Column, index: int) -> Column:
 
 def trim_control(s: str | Column) -> Column:
     """Remove characters up to U+0020 from both ends (spaces, tabs, CR, ...)."""
-    return F.regexp_replace(col(s), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(col(s), rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\z", "")
 
 
 def parse_int32(s: str | Column) -> Column:
@@ -61,7 +61,7 @@ def parse_int32(s: str | Column) -> Column:
 def parse_digits_long(s: str | Column) -> Column:
     """ASCII digits only (no sign) that fit a signed 64-bit integer, else null."""
     c = col(s)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def parse_finite_double(s: str | Column) -> Column:

@@ -17,7 +17,7 @@ from marquee.operators.ordering import attach_scalars, with_row_ordinal
 
 # Three-letter English month abbreviations, as written in 'DD-Mon-YYYY' dates.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-STANDARD_DATE = r"^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{4}$"
+STANDARD_DATE = r"^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{4}\z"
 
 AS_OF_YEAR = 2016
 UNKNOWN_YEAR = 1900

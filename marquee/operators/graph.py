@@ -40,9 +40,9 @@ def k_core(edges: DataFrame, k_user: int, k_item: int, max_rounds: int = MAX_ROU
         new_size = pruned.count()
         current = pruned
         if new_size == size:
-            break
+            return current
         size = new_size
-    return current
+    raise RuntimeError(f"the core was still shrinking after {max_rounds} rounds; allow more with max_rounds")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -71,6 +71,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         users = new_users
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"component labels were still changing after {max_rounds} rounds; allow more with max_rounds")
     nodes = users.select(F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"),
                          F.col("label").alias("component_id")).unionByName(
         items.select(F.lit("item").alias("node_type"), F.col("item_id").alias("node_id"),

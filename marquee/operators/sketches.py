@@ -1,81 +1,23 @@
-"""Bounded-memory summaries: heavy hitters with a guaranteed error, and stratified sampling.
-
-``frequent_items`` keeps a Misra-Gries summary of at most ``capacity``
-counters per partition (updated one Arrow batch at a time), merges the
-partition summaries with a distributed sum and prunes the merge back to
-``capacity`` counters.  Every estimate undercounts by at most
-N / (capacity + 1), where N is the number of input rows.
-"""
+"""Bounded-memory summaries: heavy hitters with a bounded error, and stratified sampling."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import attach_scalars, with_group_ordinal
-
-# Python workers receive this module's functions by value, so executors need
-# numpy and pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(keys: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and drop what reaches zero."""
-    if len(keys) <= capacity:
-        return keys, counts
-    cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    counts = counts - cut
-    keep = counts > 0
-    return keys[keep], counts[keep]
+from marquee.operators.ordering import with_group_ordinal
 
 
-def _summarise(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        for batch in batches:
-            values = batch[column].to_numpy(dtype=np.int64)
-            if len(values) == 0:
-                continue
-            merged_keys = np.concatenate([keys, values])
-            merged_counts = np.concatenate([counts, np.ones(len(values), dtype=np.int64)])
-            uniq, inverse = np.unique(merged_keys, return_inverse=True)
-            summed = np.bincount(inverse, weights=merged_counts).astype(np.int64)
-            keys, counts = _prune(uniq, summed, capacity)
-        yield pd.DataFrame({column: keys, "n": counts})
+def approx_top(df: DataFrame, column: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The k most frequent non-null values with estimated counts, ranked 1..k.
 
-    return run
-
-
-def frequent_items(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """Candidate heavy hitters of a non-null bigint column with lower-bound counts.
-
-    Output (``column``, n) has at most ``capacity`` rows; n undercounts the
-    true count by at most N / (capacity + 1).
+    Spark's frequent-items sketch keeps at most ``tracked`` values; counts are
+    exact while there are no more, and off by at most a small multiple of the
+    rows divided by ``tracked`` beyond that.
     """
-    values = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
-    partial = values.mapInPandas(_summarise(column, capacity), schema=f"{column} bigint, n bigint")
-    merged = partial.groupBy(column).agg(F.sum("n").alias("n"))
-    # Merge step of the mergeable summary: drop the (capacity+1)-th largest total from every counter.
-    cut = merged.orderBy(F.col("n").desc()).limit(capacity + 1).agg(
-        F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0)).alias("__cut")
-    )
-    pruned = attach_scalars(merged, cut).select(column, (F.col("n") - F.col("__cut")).alias("n"))
-    return pruned.where(F.col("n") > 0)
-
-
-def approx_top(df: DataFrame, column: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The k heaviest values by estimated count, ranked 1..k (ties by smaller value)."""
-    summary = frequent_items(df, column, capacity)
-    order = [F.col("n").desc(), F.col(column).asc()]
-    top = summary.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), column, "n")
+    top = df.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
+    return top.select(F.posexplode("top")).select(
+        (F.col("pos") + 1).alias("rank"), F.col("col.item").alias(column), F.col("col.count").alias("n"))
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, spread: float = 6.0,

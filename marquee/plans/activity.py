@@ -39,7 +39,7 @@ def rating_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC calendar month of rating time: rows, valid ratings, their mean and the share of each star."""
     r = tables.ratings(spark, root).where(F.col("ts").isNotNull())
     valid = C.valid_rating_or_null("rating")
-    shares = [(F.count(F.when(F.col("rating") == s, 1)) / F.count(valid)).alias(f"share_{s}") for s in range(1, 6)]
+    shares = [F.try_divide(F.count(F.when(F.col("rating") == s, 1)), F.count(valid)).alias(f"share_{s}") for s in range(1, 6)]
     return r.groupBy(C.utc_month("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.count(valid).alias("n_valid"), F.avg(valid).alias("mean_rating"),
         *shares,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import profile
 from marquee.operators.ordering import first_rows
+from marquee.session import scratch_folder
 from marquee.sources import tables
 
 MEMBER_DISTINCT = {"n_users": "user_id", "n_genders": "gender", "n_occupations": "occupation",
@@ -162,12 +163,11 @@ WHERE b.lo IS NOT NULL
 def explore_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One-row profile of the rating value: count, min, max, total, mean and population deviation.
 
-    With ``out_dir`` the per-user and per-item activity tables, the rating
-    distribution and the top-ten lists are written there as well.
+    The per-user and per-item activity tables, the rating distribution and the
+    top-ten lists are written to ``out_dir``, by default a new scratch folder.
     """
     result = profile_ratings(tables.ratings(spark, root))
-    if out_dir:
-        write_profile(result, out_dir)
+    write_profile(result, out_dir or scratch_folder(spark, "rating-profile"))
     return result.summary
 
 
@@ -181,12 +181,11 @@ FROM ratings
 def explore_members(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Exact distinct user ids, genders, occupations and zip codes among members.
 
-    With ``out_dir`` the occupation and gender frequency tables and the age
-    histogram are written there as well.
+    The occupation and gender frequency tables and the age histogram are written
+    to ``out_dir``, by default a new scratch folder.
     """
     result = profile_members(tables.members(spark, root))
-    if out_dir:
-        write_profile(result, out_dir)
+    write_profile(result, out_dir or scratch_folder(spark, "member-profile"))
     return result.summary
 
 

@@ -39,8 +39,9 @@ STREAM_INGEST_RATINGS_SQL = ingest_plans.INGEST_RATING_LINES_SQL
 def stream_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final running count of rating rows per item."""
     sink, checkpoint = _folders(spark, "stream-item-counts")
-    J.run_aggregate(J.item_counts(J.read_stream(spark, tables.table_path(root, "ratings"))), sink, checkpoint)
-    return J.latest_changes(spark, sink, ["item_id"])
+    running = J.item_counts(J.read_stream(spark, tables.table_path(root, "ratings")))
+    J.run_aggregate(running, sink, checkpoint)
+    return J.latest_changes(spark, sink, ["item_id"], running.schema)
 
 
 STREAM_ITEM_COUNTS_SQL = "SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id"
@@ -49,8 +50,9 @@ STREAM_ITEM_COUNTS_SQL = "SELECT item_id, count(*) AS n FROM ratings GROUP BY it
 def stream_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Final running per-user rows, first and last rating time and latest load time."""
     sink, checkpoint = _folders(spark, "stream-user-activity")
-    J.run_aggregate(J.user_activity(J.read_stream(spark, tables.table_path(root, "ratings"))), sink, checkpoint)
-    return J.latest_changes(spark, sink, ["user_id"])
+    running = J.user_activity(J.read_stream(spark, tables.table_path(root, "ratings")))
+    J.run_aggregate(running, sink, checkpoint)
+    return J.latest_changes(spark, sink, ["user_id"], running.schema)
 
 
 STREAM_USER_ACTIVITY_SQL = """
@@ -62,10 +64,11 @@ FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
 def stream_hourly_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final hourly event-time windows of rows and mean valid rating, late rows included."""
     sink, checkpoint = _folders(spark, "stream-hourly-counts")
-    J.run_aggregate(J.hourly_counts(J.read_stream(spark, tables.table_path(root, "ratings"))), sink, checkpoint)
-    latest = J.latest_changes(spark, sink, ["window_start"])
+    running = J.hourly_counts(J.read_stream(spark, tables.table_path(root, "ratings")))
+    J.run_aggregate(running, sink, checkpoint)
+    latest = J.latest_changes(spark, sink, ["window_start"], running.schema)
     return latest.select(
-        "window_start", "window_end", "n_ratings", (F.col("__sum") / F.col("__valid")).alias("mean_rating")
+        "window_start", "window_end", "n_ratings", F.try_divide("__sum", "__valid").alias("mean_rating")
     )
 
 

@@ -66,7 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the checkpoint root for one run of a job."""
+    """A new folder name under the checkpoint root for one run of a job.
+
+    The folder around it is made here and removed when the application ends.
+    """
     root = checkpoint_root(spark)
-    return os.path.join(root.replace("file:", "", 1) if root.startswith("file:") else root,
-                        f"{purpose}-{uuid.uuid4().hex[:12]}")
+    own = os.path.join(root.replace("file:", "", 1) if root.startswith("file:") else root,
+                       f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return os.path.join(own, "data")

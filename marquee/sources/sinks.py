@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
-
 
 def number_text(c: str | Column) -> Column:
     """Render a number as text; whole doubles print without a fraction ('4' not '4.0')."""
@@ -41,41 +40,45 @@ def write_sorted_splits(df: DataFrame, path: str, by: Sequence[str], order: Sequ
      .write.mode("overwrite").partitionBy(*by).text(path))
 
 
-VERSION = "version"
+#: Published versions, one row each, below the table; readers of the data skip names that start with an underscore.
+PUBLISHED = "_published"
 
 
-def current_version(spark, path: str) -> int | None:
-    """Highest published version of a versioned table, or None when nothing is published yet."""
+def _published(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Highest published version of a table and its folder, or None when there is none."""
     try:
-        versions = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+        row = spark.read.schema("version int, folder string").parquet(f"{path}/{PUBLISHED}").agg(F.max(F.struct("version", "folder")).alias("v")).first()
     except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return None if versions is None else int(versions)
+    return row.v and (row.v.version, row.v.folder)
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the latest published version of a table, or None when nothing is published yet."""
+    latest = _published(spark, path)
+    return latest and latest[0]
 
 
-def read_current(spark, path: str) -> DataFrame:
-    """The latest published version of a versioned table (the version column dropped)."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no published version under {path}")
-    return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest published version of a table, or None when nothing is published yet."""
+    latest = _published(spark, path)
+    return latest and spark.read.parquet(f"{path}/{latest[1]}")
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a versioned table with ``df`` as one change and return the new contents.
 
-    The rows are materialised in the checkpoint folder first (``df`` may read
-    the table it replaces), then written as a new ``version=<n>`` folder under
-    ``path``.  The folder appears when Spark's output committer commits the
-    job, so readers of :func:`read_current` see the old version or the new
-    one, never a mix; earlier versions stay untouched.
+    The rows go to a folder of their own under ``path``, so ``df`` may read the
+    table it replaces and an unfinished write is never mixed with a later one.
+    When they are complete, one small file names the folder as the new version;
+    readers see the old version until then.  Earlier versions stay untouched.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    frozen = df.checkpoint(eager=True)
-    previous = current_version(spark, path)
-    version = 1 if previous is None else previous + 1
-    frozen.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
-    return read_current(spark, path)
+    version = (current_version(spark, path) or 0) + 1
+    folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{folder}")
+    marker = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+    marker.write.mode("append").parquet(f"{path}/{PUBLISHED}")
+    return spark.read.parquet(f"{path}/{folder}")

@@ -22,8 +22,10 @@ import os
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions import columns as C
@@ -77,9 +79,18 @@ def change_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """The newest row per key of a change table (the current value of a running aggregate)."""
-    changes = spark.read.parquet(path)
+def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The newest row per key of a change table (the current value of a running aggregate).
+
+    ``schema`` is that of the aggregate; without any input so far there are no rows.
+    """
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    try:
+        changes = spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        changes = spark.createDataFrame([], schema)
     values = [c for c in changes.columns if c not in (*key, BATCH)]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
     return latest.select(*key, *[F.col(f"__row.{v}").alias(v) for v in values])

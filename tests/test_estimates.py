@@ -4,7 +4,10 @@ import collections
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators.graph import connected_components, k_core
 from marquee.plans import approx, graph, recommend
 from tests.oracle import duck
 
@@ -55,16 +58,23 @@ def test_heavy_hitters_within_bounds(spark, odd_root):
     assert {i for i, c in counts.items() if c > c10 + 0.001 * n} <= {r.item_id for r in top}
 
 
-def test_small_capacity_summary_keeps_error_bound(spark, odd_root):
-    from marquee.operators.sketches import frequent_items
-    from marquee.sources import tables
-    ratings = tables.ratings(spark, odd_root)
-    counts = dict(duck(odd_root).execute(
-        "SELECT item_id, count(*) FROM ratings WHERE item_id IS NOT NULL GROUP BY 1").fetchall())
-    n = sum(counts.values())
-    summary = {r.item_id: r.n for r in frequent_items(ratings, "item_id", capacity=20).collect()}
-    assert len(summary) <= 20
-    assert all(0 <= counts[i] - est <= n / 21 for i, est in summary.items())
+def test_top_values_with_more_values_than_tracked(spark):
+    from marquee.operators.sketches import approx_top
+    heavy = [(i, 4000 - 200 * i) for i in range(10)]
+    rows = spark.range(60_000).select((F.col("id") + 100).alias("v")).unionByName(
+        spark.createDataFrame(heavy, "v long, n long").select("v", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select("v"))
+    n = 60_000 + sum(c for _, c in heavy)
+    top = approx_top(rows.repartition(4), "v", tracked=10_000).collect()
+    assert [r.v for r in top] == list(range(10)) and [r["rank"] for r in top] == list(range(1, 11))
+    assert all(abs(r.n - dict(heavy)[r.v]) <= 0.001 * n for r in top)
+
+
+def test_graph_loops_finish_or_fail(spark):
+    chain = spark.createDataFrame([(i, j) for i in range(12) for j in (i, i + 1)], "user_id long, item_id long")
+    for run in (lambda: k_core(chain, 2, 2, max_rounds=1), lambda: connected_components(chain, max_rounds=1)):
+        with pytest.raises(RuntimeError):
+            run()
+    assert connected_components(chain).select("component_id").distinct().count() == 1
 
 
 def test_samples_follow_their_laws(spark, odd_root):

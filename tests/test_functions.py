@@ -99,3 +99,10 @@ def test_one_hot_codebook_is_alphabetical_and_complete(spark):
 def test_one_hot_of_empty_vocabulary(spark):
     members = spark.createDataFrame([(None,)], "occupation string")
     assert features.one_hot_codebook(members, "occupation").count() == 0
+
+
+def test_a_final_line_break_is_part_of_the_text(spark):
+    texts = spark.createDataFrame([("7\r",), ("7\n",)], "t string")
+    got = texts.select(C.parse_digits_long("t"), C.parse_int32("t"), C.parse_finite_double("t"), C.release_year(F.concat(F.lit("1-2-"), "t"))).collect()
+    assert all(value is None for row in got for value in row)
+    assert spark.createDataFrame([("a||\r",)], "t string").select(C.split_fields("t", "|")).first()[0] == ["a", "", "\r"]

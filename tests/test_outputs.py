@@ -73,6 +73,42 @@ def test_upsert_replaces_table_and_is_idempotent(spark, small_root):
     assert {tuple(r) for r in read_current(spark, target).collect()} == first
 
 
+def test_second_delivery_keeps_the_first(spark, tmp_path):
+    from marquee.sources.sinks import current_version, read_current
+    members = [(1, 30, "F", "artist", "02139")]
+    spark.createDataFrame(members, "user_id long, age int, gender string, occupation string, zip_code string").write.parquet(str(tmp_path / "one/members.parquet"))
+    spark.read.parquet(str(tmp_path / "one/members.parquet")).write.parquet(str(tmp_path / "two/members.parquet"))
+    for folder, line in (("one", "7|20|M|lawyer|10001"), ("two", "1|31|F|artist|02139")):
+        spark.createDataFrame([(folder, 1, line)], "file_name string, line_no long, line string").write.parquet(str(tmp_path / folder / "member_lines.parquet"))
+    table = str(tmp_path / "table")
+    ingest.upsert_members(spark, str(tmp_path / "one"), table)
+    # An interrupted write leaves a folder that no marker names.
+    spark.range(3).write.parquet(f"{table}/version-2-unfinished")
+    ingest.upsert_members(spark, str(tmp_path / "two"), table)
+    assert {(r.user_id, r.age) for r in read_current(spark, table).collect()} == {(1, 31), (7, 20)}
+    assert current_version(spark, table) == 2
+
+
+def test_plain_calls_write_their_files(spark, small_root, monkeypatch, tmp_path):
+    from marquee.plans import profiling, splits
+    made = []
+    for module in (profiling, splits):
+        monkeypatch.setattr(module, "scratch_folder", lambda _, purpose: made.append(str(tmp_path / purpose)) or made[-1])
+    profiling.explore_ratings(spark, small_root)
+    profiling.explore_members(spark, small_root)
+    splits.kfold_split_files(spark, small_root)
+    splits.holdout_split_files(spark, small_root)
+    assert len(made) == 4 and all(any(os.scandir(path)) for path in made)
+
+
+def test_month_without_valid_ratings(spark, small_root, tmp_path):
+    from marquee.plans import activity
+    rows = spark.read.parquet(f"{small_root}/ratings.parquet").where("rating = 4 and ts > 0").limit(1)
+    rows.selectExpr("* except (rating)", "9.0D as rating").write.parquet(str(tmp_path / "ratings.parquet"))
+    (row,) = activity.rating_drift_by_month(spark, str(tmp_path)).collect()
+    assert row.n_valid == 0 and row.share_1 is None
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
