@@ -61,12 +61,14 @@ def read_ordered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines of several inputs as one sequence: inputs in argument order, files of one input by
     path, lines by line number; row_id numbers the whole sequence 1..N."""
     lines = read_lines(spark, paths)
+    # Scans report paths as URLs; a plus sign stands for itself in those.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     position = None
     for i, p in enumerate(paths):
         plain = os.path.abspath(p) if "://" not in p else p
-        match = (F.col("file_path") == plain) | F.col("file_path").startswith(plain.rstrip("/") + "/")
+        match = (path == plain) | path.startswith(plain.rstrip("/") + "/")
         position = F.when(match, F.lit(i)) if position is None else position.when(match, F.lit(i))
-    ranked = lines.withColumn("__arg", position)
+    ranked = lines.withColumn("__arg", F.coalesce(position, F.raise_error(F.concat(F.lit("no argument names "), path)).cast("int")))
     return with_row_ordinal(ranked, ["__arg", "file_path", "line_no"]).drop("__arg")
 
 

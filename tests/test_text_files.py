@@ -64,3 +64,11 @@ def test_purchase_log_keeps_exact_prices(spark):
     rows = text.read_purchase_log(spark, path).collect()
     assert [(r.user_name, str(r.price) if r.price is not None else None) for r in rows] == [
         ("ana", "12.30"), (" Ana ", "-12.30"), ("bo", None)]
+
+
+def test_argument_order_holds_for_unusual_paths(spark, tmp_path):
+    names = ["z one+two", "a b%20c"]
+    for name in names:
+        (tmp_path / name).write_text(name + "\n")
+    rows = text.read_ordered(spark, [str(tmp_path / name) for name in names]).orderBy("row_id").collect()
+    assert [r.line for r in rows] == names
