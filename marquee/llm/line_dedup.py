@@ -10,6 +10,8 @@ banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,37 +20,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.hashing import WORD_BASE, RunHash, mix
 from marquee.llm.repeats import DOCUMENT_KEY, with_document_keys
 from marquee.llm.storage import materialized
 
+#: Lines that share a segment are compared in blocks of about this many, so no task holds a whole frequent segment.
+BLOCK = 1024
+
 
 def line_hash(line: str) -> int:
     """A signed 64-bit hash that stands for the line."""
     return xxhash.xxh3_64_intdigest(line) - 2**63
 
 
-def segments(length: int, distance: int) -> list[tuple[int, int]]:
-    """Start and length of the ``distance`` + 1 segments, the longer ones last."""
-    count = distance + 1
-    short, longer = divmod(length, count)
-    sizes = [short] * (count - longer) + [short + 1] * longer
-    return [(sum(sizes[:i]), size) for i, size in enumerate(sizes)]
+def segment(sizes: np.ndarray, i: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of segment ``i`` of ``distance`` + 1 in lines of these sizes; the longer ones are last."""
+    short, longer = np.divmod(sizes, distance + 1)
+    ahead = i - (distance + 1 - longer)
+    return i * short + np.maximum(ahead, 0), short + (ahead >= 0)
 
 
-def join_keys(line: str, distance: int) -> set[int]:
-    """Hashes under which a line meets every line within ``distance`` edits.
+def join_keys(lines: Sequence[str], distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes under which each line meets every line within ``distance`` edits, and the lines' numbers.
 
     Those of its own segments, and those with which it probes the segments of
     lines up to ``distance`` shorter.  A substring is tried only where no more
     edits than allowed are needed before and behind it.
     """
-    size, found = len(line), []
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    run = RunHash(mix(letters + np.uint64(1)), WORD_BASE)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    origins = np.cumsum(sizes) - sizes
+    numbers, keys = [], []
     for shorter in range(distance + 1):
-        for i, (start, length) in enumerate(segments(size - shorter, distance)):
-            low = max(start - i, start + shorter - (distance - i))
-            high = min(start + i, start + shorter + (distance - i))
-            found += [(size - shorter, i, line[at : at + length]) for at in range(max(low, 0), min(high, size - length) + 1)]
-    return {xxhash.xxh3_64_intdigest(text, seed=1000 * length + i) - 2**63 for length, i, text in found}
+        for i in range(distance + 1):
+            start, length = segment(sizes - shorter, i, distance)
+            segment_key = mix(((sizes - shorter) * (distance + 1) + i).astype(np.uint64))
+            for shift in range(max(-i, shorter - (distance - i)), min(i, shorter + distance - i) + 1):
+                fits = np.flatnonzero((length > 0) & (start + shift >= 0) & (start + shift + length <= sizes))
+                at = (origins + start + shift)[fits]
+                numbers.append(fits)
+                keys.append(run(at, at + length[fits]) ^ segment_key[fits])
+    return np.concatenate(keys).view(np.int64), np.concatenate(numbers)
 
 
 def within_edits(a: str, b: str, distance: int) -> bool:
@@ -84,15 +97,15 @@ def within_edits(a: str, b: str, distance: int) -> bool:
     return bool(reached[distance] >> len(a) & 1)
 
 
-def _lines(documents: DataFrame, row, schema: str) -> DataFrame:
-    """Rows of each batch's texts: ``row(texts, id_keys, text_keys)`` yields tuples."""
+def _lines(documents: DataFrame, columns, schema: str) -> DataFrame:
+    """Rows made of each batch's texts: ``columns(texts, id_keys, text_keys)`` yields them as tuples of columns."""
     fields = T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(zip(*row(*(batch.column(k).to_pylist() for k in ("text", *DOCUMENT_KEY))))) or [()] * len(fields)
-            kinds = [pa.int32() if f.dataType == T.IntegerType() else pa.int64() for f in fields]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], fields.names)
+            for found in columns(*(batch.column(k).to_pylist() for k in ("text", *DOCUMENT_KEY))):
+                kinds = [pa.int32() if f.dataType == T.IntegerType() else pa.int64() for f in fields]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], fields.names)
     return documents.select("text", *DOCUMENT_KEY).mapInArrow(run, fields)
 
 
@@ -104,33 +117,34 @@ def _met_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(distance: int):
-    """Compare the different lines of each key; letter counts rule most pairs out at once."""
-    def pairs(ids: list[int], lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Compare the different lines of each tile; letter counts rule most pairs out at once."""
+    def pairs(across: bool, ids: list[int], lines: list[str], blocks: list[int]) -> Iterator[tuple[int, int]]:
         counts = np.array([np.bincount(np.frombuffer(line.encode(), np.uint8) & 63, minlength=64) for line in lines], np.int32)
+        block = np.array(blocks)
         for lag in range(1, len(ids)):
             # An edit changes one letter, of up to four bytes, for another.
-            for k in np.flatnonzero(np.abs(counts[lag:] - counts[:-lag]).sum(axis=1) <= 8 * distance).tolist():
+            close = np.abs(counts[lag:] - counts[:-lag]).sum(axis=1) <= 8 * distance
+            for k in np.flatnonzero(close & ((block[lag:] != block[:-lag]) == across)).tolist():
                 if within_edits(lines[k], lines[k + lag], distance):
                     yield ids[k], ids[k + lag]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, lines = None, [], []
-
-        def found() -> pa.RecordBatch:
-            rows = list(pairs(ids, lines)) if len(ids) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], ["a", "b"])
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["key"] != key:
-                    if len(ids) > 1:
-                        yield found()
-                    key, ids, lines = row["key"], [], []
-                ids.append(row["line"])
-                lines.append(row["words"])
-        yield found()
+        rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in ("key", "low", "high", "line", "words", "block"))))
+        for (_, low, high), tile in groupby(rows, itemgetter(0, 1, 2)):
+            _, _, _, ids, lines, blocks = zip(*tile)
+            found = list(pairs(low != high, ids, lines, blocks)) if len(ids) > 1 else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], ["a", "b"])
     return run
 
 
+def _tiles(met: DataFrame) -> DataFrame:
+    """Deal the lines of each key into blocks, and every two blocks (and each by itself) into a tile of bounded size."""
+    block, other = F.pmod("line", "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return met.select("*", block.alias("block"), other.alias("other")).select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "line", "words", "block")
+
+
 def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: int = 16, similar_chars: int = 40,
                           keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
     r"""Drop every line that equals an earlier one or is within ``distance`` edits of one.
@@ -149,26 +163,30 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
     keyed = with_document_keys(documents)
 
     def occurrences(texts, ids, keys):
-        for text, id_key, text_key in zip(texts, ids, keys):
-            for place, line in enumerate(text.split("\n")):
-                if len(line) >= min_chars:
-                    yield line_hash(line), id_key, text_key, place
+        rows = [(line_hash(line), id_key, text_key, place) for text, id_key, text_key in zip(texts, ids, keys)
+                for place, line in enumerate(text.split("\n")) if len(line) >= min_chars]
+        if rows:
+            yield zip(*rows)
 
     def keys_of(texts, ids, keys):
-        for line in {line for text in texts for line in text.split("\n") if len(line) >= similar_chars}:
-            own = line_hash(line)
-            for key in join_keys(line, distance):
-                yield key, own
+        different = list({line for text in texts for line in text.split("\n") if len(line) >= similar_chars})
+        for first in range(0, len(different), 4096):
+            some = different[first : first + 4096]
+            found, numbers = join_keys(some, distance)
+            yield found, np.array([line_hash(line) for line in some], np.int64)[numbers]
 
     lines = materialized(_lines(keyed, occurrences, "line long, id_key long, text_key long, place int"), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"))
     by_key = Window.partitionBy("key")
     met = materialized(
-        _lines(keyed, keys_of, "key long, line long").withColumn("several", F.min("line").over(by_key) != F.max("line").over(by_key))
-        .filter("several").select("key", "line").distinct(), "similar-lines")
+        _lines(keyed, keys_of, "key long, line long")
+        .withColumn("several", F.min("line").over(by_key) != F.max("line").over(by_key))
+        .withColumn("blocks", F.ceil(F.count("*").over(by_key) / BLOCK))
+        .filter("several").select("key", "line", "blocks").distinct(), "similar-lines")
     wanted = firsts.join(met.select("line").distinct(), "line").select("first.*", "line").groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
     texts = keyed.join(wanted, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY).select("text", "wanted").mapInArrow(_met_texts, "line long, words string")
-    grouped = met.join(texts, "line").repartition("key").sortWithinPartitions("key", "line")
+    tile = ["key", "low", "high"]
+    grouped = _tiles(met.join(texts, "line")).repartition(*tile).sortWithinPartitions(*tile, "line")
     pairs = grouped.mapInArrow(_verify(distance), "a long, b long").distinct()
     both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     links = materialized(pairs.select(F.explode(both).alias("link")).select("link.*"), "line-links")

@@ -1,5 +1,6 @@
 import random
 
+from marquee.llm import line_dedup
 from marquee.llm.line_dedup import join_keys, remove_repeated_lines, within_edits
 
 
@@ -27,10 +28,11 @@ def test_edit_distance_and_keys():
         for distance in (1, 2, 3):
             assert within_edits(a, b, distance) == (edits(a, b) <= distance), (a, b, distance)
             if min(len(a), len(b)) > distance and edits(a, b) <= distance:
-                assert join_keys(a, distance) & join_keys(b, distance), (a, b, distance)
+                keys, lines = join_keys([a, b], distance)
+                assert set(keys[lines == 0]) & set(keys[lines == 1]), (a, b, distance)
 
 
-def test_lines_match_brute_force(spark):
+def test_lines_match_brute_force(spark, monkeypatch):
     rnd = random.Random(4)
     pool = ["".join(rnd.choice("abcdé ") for _ in range(rnd.choice([3, 12, 25, 50]))) for _ in range(25)]
     rows = [(i, "\n".join(changed(rnd, rnd.choice(pool), rnd.choice([0, 0, 1, 2])) for _ in range(rnd.randint(0, 6)))) for i in range(50)]
@@ -56,4 +58,7 @@ def test_lines_match_brute_force(spark):
     got = remove_repeated_lines(frame, distance=2, min_chars=10, similar_chars=20).collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
     assert sum(e[3] for e in expected) > 10
+    # Segments shared by many lines are compared tile by tile, with the same result.
+    monkeypatch.setattr(line_dedup, "BLOCK", 2)
+    assert sorted(map(tuple, remove_repeated_lines(frame, distance=2, min_chars=10, similar_chars=20).collect()), key=str) == sorted(expected, key=str)
     assert remove_repeated_lines(frame.limit(0)).count() == 0
