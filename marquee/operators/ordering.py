@@ -22,6 +22,9 @@ _TIE = "__tie"
 _PID = "__pid"
 _MID = "__mid"
 
+#: Lines of one file that are numbered together.
+LINES_PER_BLOCK = 1 << 16
+
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -96,6 +99,37 @@ def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str
     return out.drop(_PID, _MID, _TIE, "__go_local", "__go_prior", "__go_size", *[f"__go_c_{c}" for c in cell])
 
 
+def with_line_ordinal(df: DataFrame, name: str, group: str | None = None, order: Sequence[str] = ("file_name", "line_no"),
+                      within: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, 3 ... in delivery order (``file_name``, ``line_no``), within each value of ``group`` if given.
+
+    Rows are dealt by file and a fixed range of lines.  Each such block is
+    numbered by itself and shifted by the rows of the blocks before it, so one
+    shuffle of the rows is enough and a large file or a busy group is spread over
+    many tasks.  ``order`` sorts a block; it may name an earlier ordinal, to number
+    copies of a line alike.  A null group gets null numbers.  ``within`` keeps
+    only positions in that range, and drops the other blocks before the shuffle.
+    """
+    keys = {"__file": F.coalesce("file_name", F.lit("")),
+            "__block": F.coalesce(F.floor(F.col("line_no") / LINES_PER_BLOCK), F.lit(-(2**62)))}
+    grouped = []
+    if group:
+        # Plain equality needs keys that are never null.
+        kind = df.schema[group].dataType
+        keys = {"__none": F.col(group).isNull(), "__group": F.coalesce(group, F.lit("0").cast(kind)), **keys}
+        grouped = ["__none", "__group"]
+    placed = df.withColumns(keys)
+    before = Window.partitionBy(*grouped).orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+        "__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    if within:
+        blocks = blocks.where((F.col("__before") < within[1]) & (F.col("__before") + F.col("__n") >= within[0]))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) + F.col("__before")
+    out = placed.join(blocks, list(keys)).withColumn(name, F.when(~F.col("__none"), place) if group else place)
+    out = out.drop(*keys, "__n", "__before")
+    return out.where(F.col(name).between(*within)) if within else out
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row DataFrame to every row (broadcast, bounded to one row)."""
     return df.join(F.broadcast(one_row.limit(1)), how="left_outer", on=F.lit(True))

@@ -139,8 +139,14 @@ def test_models_meet_their_bounds(spark, small_root):
     assert abs(als.mean_rmse - exact[1]) < 1e-9 and abs(als.baseline_rmse - exact[2]) < 1e-9
     assert als.rmse <= 1.10 * als.mean_rmse
     recs = recommend.als_recommend_top10(spark, small_root)
-    per_user = recs.groupBy("user_id").count().collect()
-    assert all(r["count"] <= 10 for r in per_user)
+    per_user = {r.user_id: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    rated = set(duck(small_root).execute("SELECT DISTINCT user_id, item_id FROM ratings").fetchall())
+    valid = duck(small_root).execute("SELECT DISTINCT user_id, item_id FROM ratings WHERE rating IN (1, 2, 3, 4, 5) "
+                                     "AND user_id IS NOT NULL AND item_id IS NOT NULL").fetchall()
+    items = {i for _, i in valid}
+    left = {u: len(items - {i for v, i in rated if v == u}) for u in {u for u, _ in valid}}
+    assert per_user == {u: min(10, n) for u, n in left.items() if n}
+    assert not rated & {(r.user_id, r.item_id) for r in recs.collect()}
     scored = recommend.high_rating_classifier(spark, small_root).collect()
     labels = np.array([r.label for r in scored])
     probs = np.array([r.probability for r in scored])
