@@ -1,4 +1,4 @@
-"""Purchase-log jobs: spend per buyer and revenue per product."""
+"""Purchase-log jobs: spend per buyer, revenue per product, products bought together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.operators.ordering import attach_scalars
 from marquee.sources import tables
 
 BUYER = r"lower(regexp_replace(user_name, '^\s+|\s+$', '', 'g'))"
@@ -46,3 +47,33 @@ SELECT product, count(*) AS n_rows, count(DISTINCT {BUYER}) AS n_buyers,
        CAST(sum(price) AS DECIMAL(20, 2)) AS revenue, min(price) AS min_price, max(price) AS max_price
 FROM purchases GROUP BY product
 """
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per ordered pair of products with common buyers: how many, confidence and lift.
+
+    Refunds (negative prices) are no purchase.  Each buyer counts once per product
+    before products meet, and each pair is counted in one order only.
+    """
+    p = tables.purchases(spark, root).where(F.col("product").isNotNull() & ~F.coalesce(F.col("price") < 0, F.lit(False)))
+    bought = p.select(C.normalized_text("user_name").alias("buyer"), "product").distinct()
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    pairs = bought.join(bought.withColumnRenamed("product", "other_product"), "buyer").where(F.col("product") < F.col("other_product")) \
+        .groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("n_both"))
+    mirrored = pairs.unionByName(pairs.select(F.col("product").alias("other_product"), F.col("other_product").alias("product"), "n_both"))
+    counted = mirrored.join(buyers, "product").join(
+        buyers.select(F.col("product").alias("other_product"), F.col("n").alias("n_other")), "other_product")
+    everyone = attach_scalars(counted, bought.agg(F.count_distinct("buyer").alias("n_all")))
+    return everyone.select("product", "other_product", "n_both", (F.col("n_both") / F.col("n")).alias("confidence"),
+                           (F.col("n_both") * F.col("n_all") / (F.col("n") * F.col("n_other"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT {BUYER} AS buyer, product FROM purchases WHERE product IS NOT NULL AND coalesce(price, 0) >= 0),
+  n AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product, y.product AS other_product, count(*) AS n_both, count(*) / any_value(nx.n) AS confidence,
+       count(*) * (SELECT count(DISTINCT buyer) FROM b) / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON y.buyer = x.buyer AND y.product <> x.product
+JOIN n nx ON nx.product = x.product JOIN n ny ON ny.product = y.product
+GROUP BY x.product, y.product
+"""

@@ -14,10 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.ingest import MEMBER_FIELDS
 from marquee.plans import ingest as ingest_plans
 from marquee.plans import quality
 from marquee.session import scratch_folder
 from marquee.sources import tables
+from marquee.sources.sinks import read_current
 from marquee.streaming import jobs as J
 
 
@@ -101,9 +103,11 @@ STREAM_DEDUPE_RATINGS_SQL = quality.DEDUPE_RATINGS_SQL
 
 def stream_member_upserts(spark: SparkSession, root: str) -> DataFrame:
     """The member table after the streaming job has applied every delivered member line."""
-    changes, checkpoint = _folders(spark, "stream-member-upserts")
-    J.apply_member_deliveries(spark, tables.table_path(root, "member_lines"), changes, checkpoint)
-    return J.current_members(tables.members(spark, root), spark, changes)
+    table, checkpoint = _folders(spark, "stream-member-upserts")
+    members = tables.members(spark, root)
+    J.apply_member_deliveries(members, tables.table_path(root, "member_lines"), table, f"{table}-quarantine", checkpoint)
+    merged = read_current(spark, table)
+    return (members.distinct() if merged is None else merged).select(*MEMBER_FIELDS)
 
 
 STREAM_MEMBER_UPSERTS_SQL = ingest_plans.UPSERT_MEMBERS_SQL

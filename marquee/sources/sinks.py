@@ -67,7 +67,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return latest and spark.read.parquet(f"{path}/{latest[1]}")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a versioned table with ``df`` as one change and return the new contents.
 
     The rows go to a folder of their own under ``path``, so ``df`` may read the
@@ -78,7 +78,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     version = (current_version(spark, path) or 0) + 1
     folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{path}/{folder}")
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
     marker = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
     marker.write.mode("append").parquet(f"{path}/{PUBLISHED}")
-    return spark.read.parquet(f"{path}/{folder}")
+    return spark.read.schema(df.schema).parquet(f"{path}/{folder}")

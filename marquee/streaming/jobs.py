@@ -30,6 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions import columns as C
 from marquee.operators import ingest as I
+from marquee.sources.sinks import read_current, replace_table
 
 BATCH = "batch_id"
 
@@ -220,25 +221,37 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, partition_by: Sequ
 
 # --- member deliveries --------------------------------------------------------------------
 
-def member_delivery_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: parsed member lines of one batch, good and bad, as one idempotent write."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
-        (out.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH, "outcome").parquet(path))
+LINE = ("file_name", "line_no")
 
-    return write
 
+def member_merger(members: DataFrame, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: merges the good lines of a batch into the member table and sets the bad ones aside.
 
-def apply_member_deliveries(spark: SparkSession, source: str, changes: str, checkpoint: str,
+    The table remembers the line that each account's values came from, so the
+    last line in file order wins whatever the order of the batches, and merging a
+    replayed batch again changes nothing.  Without a table yet, ``members`` is
+    where it starts from.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        spark = batch.sparkSession
+        (I.quarantined(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(quarantine))
+        known = read_current(spark, table)
+        if known is None:
+            known = members.select(*I.MEMBER_FIELDS, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
+        good = batch.where(F.col("reason").isNull()).select(*I.MEMBER_FIELDS, *LINE)
+        values = [c for c in (*I.MEMBER_FIELDS, *LINE) if c != "user_id"]
+        place = F.struct(F.col("file_name").isNotNull(), *LINE)
+        merged = known.unionByName(good).groupBy("user_id").agg(F.max_by(F.struct(*values), place).alias("row")).select("user_id", "row.*")
+        replace_table(merged, table)
+        batch.unpersist()
+
+    return merge
+
+
+def apply_member_deliveries(members: DataFrame, source: str, table: str, quarantine: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Record every delivered member line (parsed, with its outcome) in a change table, batch by batch."""
-    parsed = I.parse_member_lines(read_stream(spark, source, max_files_per_trigger))
-    return run(parsed.writeStream.foreachBatch(member_delivery_writer(changes)), checkpoint)
-
-
-def current_members(members: DataFrame, spark: SparkSession, changes: str) -> DataFrame:
-    """The member table with all recorded good deliveries merged, the last line per account winning."""
-    recorded = spark.read.parquet(changes).where(F.col("outcome") == "good")
-    return I.latest_by_key(members, recorded, "user_id", I.MEMBER_FIELDS)
+    """Merge newly delivered member lines into the versioned member table, batch by batch."""
+    parsed = I.parse_member_lines(read_stream(members.sparkSession, source, max_files_per_trigger))
+    return run(parsed.writeStream.foreachBatch(member_merger(members, table, quarantine)), checkpoint)
