@@ -170,8 +170,8 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
 
     def keys_of(texts, ids, keys):
         different = list({line for text in texts for line in text.split("\n") if len(line) >= similar_chars})
-        for first in range(0, len(different), 4096):
-            some = different[first : first + 4096]
+        for first in range(0, len(different), 512):
+            some = different[first : first + 512]
             found, numbers = join_keys(some, distance)
             yield found, np.array([line_hash(line) for line in some], np.int64)[numbers]
 
