@@ -8,6 +8,7 @@ nowhere is cut.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,42 +24,49 @@ from tokenizers import Tokenizer
 
 END = np.zeros(1, "<u4").tobytes()
 
-#: A chunk ends where white space follows other characters; byte-level vocabularies never merge across that.
-_CHUNKS = re.compile(r"\s*\S+|\s+")
-#: Control characters that are white space here but not for the tokenizer.
-_UNSURE = re.compile("[\x1c-\x1f]")
+#: How byte-level vocabularies of this kind cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The bytes that such vocabularies write as the character of the same number; the others follow from 256 on.
+PLAIN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
+#: The fast encoder's pattern can't match runs of white space much longer than this.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
-class TokenIds(dict):
-    """Ids of chunks of text as little-endian unsigned 32-bit integers.
 
-    The first ``limit`` different chunks, which hold the frequent ones, are remembered.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
-        super().__init__()
-        self._tokenizer, self._limit = tokenizer, limit
-        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+class TokenIds:
+    """Ids of texts as little-endian unsigned 32-bit integers, equal to those of the tokenizer in the file.
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
-        if len(self) < self._limit and len(chunk) <= 64:
-            self[chunk] = ids
-        return ids
+    ``tiktoken`` encodes with the same vocabulary several times as fast.  The few
+    texts with special tokens or very long runs of white space take the slower way.
+    Raises ``ValueError`` for vocabularies that the fast way would read differently.
+    """
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        layout = json.loads(self._tokenizer.to_str())
+        vocabulary = {token: i for token, i in layout["model"]["vocab"].items() if token not in self._special}
+        merged = [vocabulary["".join(pair).replace(" ", "")] for pair in layout["model"]["merges"]]
+        cut = layout["pre_tokenizer"] or {}
+        if layout["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut["use_regex"] or merged != sorted(merged):
+            raise ValueError(f"{path} is not a byte-level vocabulary with ids in the order of its merges")
+        others = [b for b in range(256) if b not in PLAIN_BYTES]
+        byte_of = {chr(b): b for b in PLAIN_BYTES} | {chr(256 + k): b for k, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+        self._fast = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def of(self, text: str) -> bytes:
-        if _UNSURE.search(text) or any(token in text for token in self._special):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
+        if _LONG_SPACE.search(text) or any(token in text for token in self._special):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._fast.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def known_ids(tokenizer: str) -> TokenIds:
-    """The ids that this process knows; later tasks of a worker go on with them."""
-    return TokenIds(Tokenizer.from_file(tokenizer))
+def token_ids(tokenizer: str) -> TokenIds:
+    """The encoder of a vocabulary, built once in each worker."""
+    return TokenIds(tokenizer)
 
 
 def fill_sequences(lengths: list[int], size: int, quadratic: float) -> tuple[list[tuple[int, int, int, int, int]], int]:
@@ -105,7 +114,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, quadr
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_ids(tokenizer)
+        encoder = token_ids(tokenizer)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []  # (doc_id, start, ids, doc_tokens) of pieces shorter than a sequence
         done: list[tuple] = []
@@ -126,7 +135,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, quadr
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = known.of(text.as_py()) + END
+                ids = encoder.of(text.as_py()) + END
                 count = len(ids) // 4
                 whole = count // size * size
                 for start in range(0, whole, size):

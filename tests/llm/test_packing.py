@@ -1,19 +1,28 @@
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from marquee.llm.packing import TokenIds, default_vocabulary, fill_sequences, pack_documents
 
 
-def test_chunked_ids_equal_those_of_whole_texts():
-    tokenizer = Tokenizer.from_file(default_vocabulary())
-    known, rnd = TokenIds(tokenizer, limit=50), random.Random(2)
-    parts = ["a", " ", "  ", "\n", "\t", "don't", "'s", "é", "ß", "12", "!?", " ", " ", "\x1c", "\x85", "中文", "²", "<|endoftext|>", "x y", "\r\n", "😀", "​", "᠎"]
-    for _ in range(3000):
-        text = "".join(rnd.choice(parts) for _ in range(rnd.randint(0, 12)))
-        assert np.frombuffer(known.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+def test_ids_equal_those_of_the_tokenizer():
+    tokenizer, ids = Tokenizer.from_file(default_vocabulary()), TokenIds(default_vocabulary())
+    rnd = random.Random(2)
+    parts = ["a", " ", "  ", "\n", "\t", "don't", "'s", "é", "ß", "12", "!?", "\u00a0", "\u2003", "\x1c", "\x85", "中文", "²", "<|endoftext|>", "x y", "\r\n", "😀", "\u200b", "\u180e"]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
+    texts += ["".join(chr(rnd.choice([rnd.randrange(0x3000), rnd.randrange(0xE000, 0x110000)])) for _ in range(20)) for _ in range(2000)]
+    texts += [" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "x" * 200_000, "=-" * 100_000, " " * 9_999 + "c"]
+    for text in texts:
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text[:100])
+
+
+def test_other_kinds_of_vocabularies_are_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        TokenIds(os.path.join(os.path.dirname(default_vocabulary()), "word_bpe_49k.json"))
 
 
 def test_sequences_are_full_and_even():
