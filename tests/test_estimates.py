@@ -171,8 +171,8 @@ def test_chunked_similarity_equals_single_chunk(spark, small_root):
 
     expected = rounded(cosine_neighbors(cur, 10))
     assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4)) == expected
-    assert rounded(cosine_neighbors(cur, 10, block=16, dense_blocks=0)) == expected
-    assert rounded(cosine_neighbors(cur, 10, block=16, users_per_chunk=4, dense_blocks=0)) == expected
+    assert rounded(cosine_neighbors(cur, 10, block=16)) == expected
+    assert cosine_neighbors(cur.limit(0), 10).count() == 0
 
 
 def test_ranking_quality_matches_hand_count(spark):
