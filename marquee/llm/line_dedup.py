@@ -27,6 +27,9 @@ from marquee.llm.storage import materialized
 #: Lines that share a segment are compared in blocks of about this many, so no task holds a whole frequent segment.
 BLOCK = 1024
 
+#: Lines of nothing else are blank; the characters that ``\s`` means in Spark.
+SPACES = " \t\r\v\f"
+
 
 def line_hash(line: str) -> int:
     """A signed 64-bit hash that stands for the line."""
@@ -150,21 +153,27 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
     r"""Drop every line that equals an earlier one or is within ``distance`` edits of one.
 
     ``documents`` has ``doc_id`` and ``text`` (null: no lines).  Lines end at
-    ``\n`` and are compared unchanged; those under ``min_chars`` characters always
-    stay, those under ``similar_chars`` only go as exact copies.  Earlier means in
-    a document with a smaller ``doc_id`` (null ids first, equal ids by a hash of
-    the text) or further up in the same one; equal rows are at the same place and
-    don't repeat each other.  Returns ``keep`` with ``n_lines``, ``n_copies`` and
-    ``n_similar`` (lines dropped as exact or as changed copies), ``n_links``
-    (different lines close to this document's), ``seen_in`` (sorted ids of the
-    documents that had the lines first) and ``kept``, the text of the other
-    lines (null stays null), one row per input row.
+    ``\n`` and are compared unchanged; those under ``similar_chars`` characters only
+    go as exact copies.  Those under ``min_chars`` are common in any text, so they
+    only go where no longer line of the document stays: a copied document leaves
+    nothing but blank lines.  Earlier means in a document with a smaller ``doc_id``
+    (null ids first, equal ids by a hash of the text) or further up in the same
+    one; equal rows are at the same place and don't repeat each other.  Returns
+    ``keep`` with ``n_lines``, ``n_copies`` and ``n_similar`` (lines dropped as
+    exact or as changed copies), ``n_links`` (different lines close to this
+    document's), ``seen_in`` (sorted ids of the documents that had the lines
+    first) and ``kept``, the text of the other lines (null stays null), one row
+    per input row.
     """
     keyed = with_document_keys(documents)
 
     def occurrences(texts, ids, keys):
-        rows = [(line_hash(line), id_key, text_key, place) for text, id_key, text_key in zip(texts, ids, keys)
-                for place, line in enumerate(text.split("\n")) if len(line) >= min_chars]
+        rows = []
+        for text, id_key, text_key in zip(texts, ids, keys):
+            own = text.split("\n")
+            longer = sum(len(line) >= min_chars for line in own)
+            rows += [(line_hash(line), id_key, text_key, place, None if len(line) >= min_chars else longer)
+                     for place, line in enumerate(own) if len(line) >= min_chars or line.strip(SPACES)]
         if rows:
             yield zip(*rows)
 
@@ -175,8 +184,9 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
             found, numbers = join_keys(some, distance)
             yield found, np.array([line_hash(line) for line in some], np.int64)[numbers]
 
-    lines = materialized(_lines(keyed, occurrences, "line long, id_key long, text_key long, place int"), "lines")
-    firsts = lines.groupBy("line").agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"))
+    # longer: for a line under min_chars, how many lines of its document are not.
+    lines = materialized(_lines(keyed, occurrences, "line long, id_key long, text_key long, place int, longer int"), "lines")
+    firsts = lines.groupBy("line").agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"), F.count("*").alias("times"))
     by_key = Window.partitionBy("key")
     met = materialized(
         _lines(keyed, keys_of, "key long, line long")
@@ -194,11 +204,15 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
     linked = links.join(firsts.select(F.col("line").alias("b"), "first"), "b").groupBy(F.col("a").alias("line")).agg(
         F.count("*").alias("links"), F.min("first").alias("other"))
     here = F.struct(*DOCUMENT_KEY, "place")
-    judged = lines.join(firsts, "line").join(linked, "line", "left").select(
-        *DOCUMENT_KEY, "place", F.coalesce("links", F.lit(0)).alias("links"), (F.col("first") < here).alias("copy"),
+    # Written first, so that Spark can split the join where a short line is very frequent.
+    met_again = materialized(firsts.join(linked, "line", "left").filter("times > 1 or links > 0"), "lines-met-again")
+    judged = lines.join(met_again, "line").select(
+        *DOCUMENT_KEY, "place", "longer", F.coalesce("links", F.lit(0)).alias("links"), (F.col("first") < here).alias("copy"),
         F.coalesce(F.col("other") < F.col("first"), F.lit(False)).alias("similar"), F.least("first", "other")["id_key"].alias("source"))
     gone = F.col("copy") | F.col("similar")
-    changes = judged.filter(gone | (F.col("links") > 0)).distinct().groupBy(*DOCUMENT_KEY).agg(
+    longer_gone = F.count_if(gone & F.col("longer").isNull()).over(Window.partitionBy(*DOCUMENT_KEY))
+    changed = judged.filter(gone | (F.col("links") > 0)).distinct().withColumn("longer_gone", longer_gone)
+    changes = changed.filter("longer is null or longer = longer_gone").groupBy(*DOCUMENT_KEY).agg(
         F.collect_list(F.when(gone, F.col("place"))).alias("dropped"), F.count_if("copy").alias("n_copies"), F.count_if(~F.col("copy") & F.col("similar")).alias("n_similar"),
         F.sum("links").alias("n_links"), F.array_sort(F.collect_set(F.when(gone & (F.col("source") > -(2**63)), F.col("source")))).alias("seen_in"))
     own = with_document_keys(documents, F.struct(*keep).alias("kept_columns"), F.col("text").isNull().alias("none"))

@@ -41,14 +41,17 @@ def test_lines_match_brute_force(spark, monkeypatch):
     seen, firsts = {}, {}
     for r in sorted(rows, key=order):
         for place, line in enumerate((r[1] or "").split("\n")):
-            if len(line) >= 10:
+            if len(line) >= 10 or line.strip():
                 firsts.setdefault(line, (order(r), place))
     near = {a: [b for b in firsts if b != a and min(len(a), len(b)) >= 20 and edits(a, b) <= 2] for a in firsts}
     expected = []
     for r in rows:
         lines = (r[1] or "").split("\n")
-        copies = [k for k, line in enumerate(lines) if line in firsts and firsts[line] < (order(r), k)]
+        seen_before = [k for k, line in enumerate(lines) if line in firsts and firsts[line] < (order(r), k)]
+        copies = [k for k in seen_before if len(lines[k]) >= 10]
         similar = [k for k, line in enumerate(lines) if k not in copies and any(firsts[b] < firsts[line] for b in near.get(line, ()))]
+        if len(copies) + len(similar) == sum(len(line) >= 10 for line in lines):
+            copies = seen_before
         links = sum(len(near.get(line, ())) for line in lines)
         gone = {*copies, *similar} | {k for k in copies}
         sources = {min([firsts[lines[k]], *(firsts[b] for b in near[lines[k]])])[0] for k in gone} - {-1}
@@ -62,3 +65,10 @@ def test_lines_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 2)
     assert sorted(map(tuple, remove_repeated_lines(frame, distance=2, min_chars=10, similar_chars=20).collect()), key=str) == sorted(expected, key=str)
     assert remove_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_copied_document_leaves_nothing(spark):
+    text = "The first line of a letter.\nYes.\n\n\u00a0\nThe last line of a letter."
+    rows = [(1, text), (2, text), (3, "Yes.\nA line that nobody wrote before.\nYes."), (4, "Yes."), (5, text + "\nNo.")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_copies, r.kept) for r in got} == {1: (0, text), 2: (4, ""), 3: (0, rows[2][1]), 4: (1, ""), 5: (4, "\nNo.")}

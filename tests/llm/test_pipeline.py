@@ -19,3 +19,9 @@ def test_stages_keep_columns_and_narrow_the_corpus(spark):
 
 def test_odd_tables_pass_through(spark):
     assert corpus_pipeline.run(spark, data_dir("odd")).count() > 0
+
+
+def test_copies_of_documents_leave_no_short_lines(spark):
+    text = "The only long line of this note.\nYours,\nAda"
+    docs = spark.createDataFrame([(1, text, len(text)), (2, text, len(text))], "doc_id long, text string, n_chars long")
+    assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [(1, text, len(text))]
