@@ -148,7 +148,7 @@ def _tiles(met: DataFrame) -> DataFrame:
         "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "line", "words", "block")
 
 
-def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: int = 16, similar_chars: int = 40,
+def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: int = 16, similar_chars: int = 16,
                           keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
     r"""Drop every line that equals an earlier one or is within ``distance`` edits of one.
 

@@ -72,3 +72,9 @@ def test_copied_document_leaves_nothing(spark):
     rows = [(1, text), (2, text), (3, "Yes.\nA line that nobody wrote before.\nYes."), (4, "Yes."), (5, text + "\nNo.")]
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_copies, r.kept) for r in got} == {1: (0, text), 2: (4, ""), 3: (0, rows[2][1]), 4: (1, ""), 5: (4, "\nNo.")}
+
+
+def test_short_sentences_with_a_changed_letter_go(spark):
+    rows = [(1, "She came home late."), (2, "She came home, late."), (3, "Who came home early?"), (4, "Sixteen letters.\nSixteen, letters.")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_similar, r.kept) for r in got} == {1: (0, rows[0][1]), 2: (1, ""), 3: (0, rows[2][1]), 4: (1, "Sixteen letters.")}
