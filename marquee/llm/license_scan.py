@@ -93,9 +93,10 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """Licence phrases and notices in every document.
 
     ``documents`` has ``doc_id`` and ``text`` (null: empty); other columns are
-    ignored.  Blocks have ``block`` words and start every half block, so a notice
-    of up to half a block lies inside one; a template matches where a block has
-    at least ``threshold`` of its distinct words.  Returns one row per input row:
+    ignored.  Each template is looked for in blocks of ``block`` words, or of twice
+    its own words if that is more.  They start every half block, so every notice
+    lies whole in one; a template matches where a block has at least ``threshold``
+    of its distinct words.  Returns one row per input row:
     ``doc_id``, ``n_words``, ``n_phrases`` (places of ``phrases``),
     ``first_word`` and ``last_word`` (the first and last of these starts, else
     null), ``phrase_labels`` and ``labels`` (sorted arrays; the latter with those
@@ -113,12 +114,14 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
 
     counted = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequency = {bytes(r.word): r.n for r in counted.collect()}  # one row for each word of a template
-    index = TemplateIndex(templates, frequency, threshold)
+    by_size: dict[int, list[tuple[str, str]]] = {}
+    for label, text in templates:
+        by_size.setdefault(max(block, 2 * len(words_of(text.encode()))), []).append((label, text))
+    indexes = [(size, TemplateIndex(some, frequency, threshold)) for size, some in by_size.items()]
     parts = [(words_of(phrase.encode()), label) for phrase, label in phrases.items()]
     names = ["doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels", "labels", "score"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = block // 2
         for batch in batches:
             rows = []
             for text in batch.column("text").cast(pa.binary()):
@@ -127,10 +130,13 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
                 best = 1.0 if found else 0.0
                 own = {label for _, label in found}
                 labels = set(own)
-                if not index.prefixes.keys().isdisjoint(words):
+                for size, index in indexes:
+                    if index.prefixes.keys().isdisjoint(words):
+                        continue
+                    half = size // 2
                     near = {b for k, w in enumerate(words) if w in index.prefixes for b in (k // half - 1, k // half) if b >= 0}
                     for b in near:
-                        for label, contained in index.matches(words[b * half : b * half + block]):
+                        for label, contained in index.matches(words[b * half : b * half + size]):
                             labels.add(label)
                             best = max(best, contained)
                 starts = [start for start, _ in found]

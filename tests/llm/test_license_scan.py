@@ -23,10 +23,10 @@ def test_matches_comparison_with_every_template(spark):
     for i, text in rows:
         words, labels, best = split(text), set(), 0.0
         places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
-        for start in range(0, len(words), 20):
-            for label, template in TEMPLATES:
-                wanted = set(split(template))
-                share = len(wanted & set(words[start : start + 40])) / len(wanted)
+        for label, template in TEMPLATES:
+            wanted, half = set(split(template)), max(20, len(split(template)))
+            for start in range(0, len(words), half):
+                share = len(wanted & set(words[start : start + 2 * half])) / len(wanted)
                 if share >= 0.9:
                     labels.add(label)
                     best = max(best, share)
@@ -37,3 +37,11 @@ def test_matches_comparison_with_every_template(spark):
     assert sorted(map(tuple, scan_licenses(frame).collect()), key=str) == sorted(expected, key=str)
     assert sum(len(e[6]) > len(e[5]) for e in expected) > 20
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_long_notices_are_found_wherever_they_start(spark):
+    changed = dict(TEMPLATES)["gpl"].replace("General", "Common").replace("modify", "alter")
+    own = " ".join(f"term{k}" for k in range(100))
+    rows = [(k, "word " * k + notice + " word" * 50) for notice in (changed, own) for k in range(0, 110, 3 if notice == own else 1)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), [*TEMPLATES, ("own", own)]).collect()
+    assert sorted((r.doc_id, *r.labels) for r in found) == sorted((k, "own" if "term1" in text else "gpl") for k, text in rows)
