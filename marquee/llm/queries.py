@@ -1,8 +1,8 @@
 """Jobs over the corpus tables: each applies one operator with its production settings.
 
 All take a session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``benchmark.parquet`` and ``pages.parquet``, and return one
-row per document (or page, or packed piece) with digests instead of texts.
+``labels.parquet``, ``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
+Most return one row per document (or page, or packed piece) with digests instead of texts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.llm import decontamination, quality_model, simhash, warc
 from marquee.llm.license_scan import scan_licenses
 from marquee.llm.line_dedup import remove_repeated_lines
+from marquee.llm.neighbours import nearest_neighbours
 from marquee.llm.packing import default_vocabulary, pack_documents
 from marquee.llm.quality_rules import judge_quality
 from marquee.llm.repeated_bytes import remove_repeated_bytes
@@ -84,3 +85,8 @@ def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because an equal or nearly equal one was seen earlier."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), distance=2)
     return cleaned.withColumn("kept", F.sha2(F.col("kept").cast("binary"), 256)).withColumnRenamed("kept", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
