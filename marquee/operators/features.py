@@ -93,12 +93,9 @@ def time_categories(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def title_genre_pairs(titles: DataFrame, genres: DataFrame) -> DataFrame:
-    """(item_id, genre_id, genre) for every flag set to 1 at a position that names a genre.
-
-    The genre list is a fixed lookup of a few rows, so it is broadcast.
-    """
+    """(item_id, genre_id, genre) for every flag set to 1 at a position that names a genre."""
     flags = titles.select("item_id", F.posexplode("genre_flags").alias("genre_id", "flag"))
     on = flags.where(F.col("flag") == 1).select("item_id", F.col("genre_id").cast("int").alias("genre_id"))
-    return on.join(F.broadcast(genres.select(F.col("genre_id").cast("int"), "genre")), "genre_id").select(
+    return on.join(genres.select(F.col("genre_id").cast("int"), "genre"), "genre_id").select(
         "item_id", "genre_id", "genre"
     )

@@ -22,8 +22,11 @@ _TIE = "__tie"
 _PID = "__pid"
 _MID = "__mid"
 
-#: Lines of one file that are numbered together.
-LINES_PER_BLOCK = 1 << 16
+#: Binary digits of the number of lines of one file that are numbered together.
+BLOCK_BITS = 16
+
+#: The same of the number of such blocks whose sizes are added up together.
+CHUNK_BITS = 12
 
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -99,34 +102,56 @@ def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[str
     return out.drop(_PID, _MID, _TIE, "__go_local", "__go_prior", "__go_size", *[f"__go_c_{c}" for c in cell])
 
 
-def with_line_ordinal(df: DataFrame, name: str, group: str | None = None, order: Sequence[str] = ("file_name", "line_no"),
+def _with_rows_before(sizes: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the rows (``__n``) of all earlier blocks of the group, in delivery order.
+
+    Two levels of running sums: inside a chunk of blocks of one file, and over the
+    totals of the chunks, so that no task sees the sizes of all blocks.
+    """
+    chunk = [*group, "__file", "__chunk"]
+    sizes = sizes.withColumn("__chunk", F.shiftright("__block", CHUNK_BITS))
+    inside = Window.partitionBy(*chunk).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy(*group).orderBy("__file", "__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.groupBy(*chunk).agg(F.sum("__n").alias("__rows")).withColumn("__earlier", F.sum("__rows").over(chunks)).drop("__rows")
+    before = F.coalesce(F.sum("__n").over(inside), F.lit(0))
+    return sizes.withColumn(name, before).join(totals, chunk).withColumn(
+        name, F.col(name) + F.coalesce("__earlier", F.lit(0))).drop("__chunk", "__earlier")
+
+
+def with_line_ordinal(df: DataFrame, name: str | None, group: str | None = None, seq: str = "seq",
                       within: tuple[int, int] | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, 3 ... in delivery order (``file_name``, ``line_no``), within each value of ``group`` if given.
+    """Add ``name``: 1, 2, 3 ... in delivery order (``file_name``, ``line_no``), and ``seq``: the same within each value of ``group``.
 
     Rows are dealt by file and a fixed range of lines.  Each such block is
-    numbered by itself and shifted by the rows of the blocks before it, so one
-    shuffle of the rows is enough and a large file or a busy group is spread over
-    many tasks.  ``order`` sorts a block; it may name an earlier ordinal, to number
-    copies of a line alike.  A null group gets null numbers.  ``within`` keeps
-    only positions in that range, and drops the other blocks before the shuffle.
+    numbered by itself and shifted by the rows of the blocks before it.  One count of
+    the rows per block and group gives both shifts, and a large file or a busy group
+    is spread over many tasks.  Copies of a line are numbered alike in both.  A null
+    group gets null numbers.  Leave out ``name`` to number groups only.  ``within``
+    keeps only positions in that range, and drops the other blocks before the shuffle.
     """
-    keys = {"__file": F.coalesce("file_name", F.lit("")),
-            "__block": F.coalesce(F.floor(F.col("line_no") / LINES_PER_BLOCK), F.lit(-(2**62)))}
-    grouped = []
+    block = {"__file": F.coalesce("file_name", F.lit("")),
+             "__block": F.coalesce(F.shiftright("line_no", BLOCK_BITS), F.lit(-(2**62)))}
+    keys, grouped = dict(block), ["__none", "__group"] if group else []
     if group:
         # Plain equality needs keys that are never null.
-        kind = df.schema[group].dataType
-        keys = {"__none": F.col(group).isNull(), "__group": F.coalesce(group, F.lit("0").cast(kind)), **keys}
-        grouped = ["__none", "__group"]
+        keys |= {"__none": F.col(group).isNull(), "__group": F.coalesce(group, F.lit("0").cast(df.schema[group].dataType))}
     placed = df.withColumns(keys)
-    before = Window.partitionBy(*grouped).orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).withColumn(
-        "__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    if within:
-        blocks = blocks.where((F.col("__before") < within[1]) & (F.col("__before") + F.col("__n") >= within[0]))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) + F.col("__before")
-    out = placed.join(blocks, list(keys)).withColumn(name, F.when(~F.col("__none"), place) if group else place)
-    out = out.drop(*keys, "__n", "__before")
+    cells = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = _with_rows_before(cells, grouped, "__group_before") if group else cells.withColumn("__group_before", F.lit(0))
+    if name:
+        blocks = _with_rows_before(cells.groupBy(*block).agg(F.sum("__n").alias("__n")), [], "__before")
+        if within:
+            blocks = blocks.where((F.col("__before") < within[1]) & (F.col("__before") + F.col("__n") >= within[0]))
+        sizes = sizes.drop("__n").join(blocks, list(block))
+    out = placed.join(sizes, list(keys))
+    order = ["file_name", "line_no"]
+    if name:
+        out = out.withColumn("__place", F.row_number().over(Window.partitionBy(*block).orderBy(*order))).withColumn(name, F.col("__place") + F.col("__before"))
+        order = ["__place"]
+    if group:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) + F.col("__group_before")
+        out = out.withColumn(seq, F.when(~F.col("__none"), place))
+    out = out.drop(*keys, "__n", "__before", "__group_before", "__place")
     return out.where(F.col(name).between(*within)) if within else out
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def number_text(c: str | Column) -> Column:
@@ -40,6 +41,16 @@ def write_sorted_splits(df: DataFrame, path: str, by: Sequence[str], order: Sequ
      .write.mode("overwrite").partitionBy(*by).text(path))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a folder that jobs write to, by its declared schema; before the first file there are none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 #: Published versions, one row each, below the table; readers of the data skip names that start with an underscore.
 PUBLISHED = "_published"
 

@@ -22,7 +22,6 @@ import os
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions import columns as C
 from marquee.operators import ingest as I
-from marquee.sources.sinks import read_current, replace_table
+from marquee.sources.sinks import read_current, read_written, replace_table
 
 BATCH = "batch_id"
 
@@ -85,13 +84,7 @@ def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: T
 
     ``schema`` is that of the aggregate; without any input so far there are no rows.
     """
-    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    try:
-        changes = spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        changes = spark.createDataFrame([], schema)
+    changes = read_written(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
     values = [c for c in changes.columns if c not in (*key, BATCH)]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
     return latest.select(*key, *[F.col(f"__row.{v}").alias(v) for v in values])
@@ -99,6 +92,8 @@ def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: T
 
 # --- rating file ingest --------------------------------------------------------------------
 
+LINES = "file_name string, line_no long, line string"
+
 PARSERS = {"rating": (I.parse_rating_lines, I.RATING_FIELDS), "member": (I.parse_member_lines, I.MEMBER_FIELDS),
            "title": (I.parse_title_lines, I.TITLE_FIELDS)}
 
@@ -119,6 +114,16 @@ def load_lines(spark: SparkSession, kind: str, source: str, sink: str, checkpoin
     return run(writer, checkpoint)
 
 
+def loaded_lines(spark: SparkSession, kind: str, sink: str, outcome: str) -> DataFrame:
+    """What :func:`load_lines` has committed for an outcome, by the schema that the parser declares.
+
+    Deliveries without lines, or none at all, give no rows.
+    """
+    parse, _ = PARSERS[kind]
+    schema = parse(spark.createDataFrame([], LINES)).schema
+    return read_written(spark, sink, T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])).where(F.col("outcome") == outcome)
+
+
 def load_rating_lines(spark: SparkSession, source: str, sink: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """:func:`load_lines` for tab-separated rating lines."""
@@ -128,12 +133,12 @@ def load_rating_lines(spark: SparkSession, source: str, sink: str, checkpoint: s
 def loaded_rows(spark: SparkSession, kind: str, sink: str) -> DataFrame:
     """Typed rows committed by :func:`load_lines`."""
     _, fields = PARSERS[kind]
-    return spark.read.parquet(sink).where(F.col("outcome") == "good").select("file_name", "line_no", *fields)
+    return loaded_lines(spark, kind, sink, "good").select("file_name", "line_no", *fields)
 
 
-def quarantined_rows(spark: SparkSession, sink: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, kind: str, sink: str) -> DataFrame:
     """Rejected lines committed by :func:`load_lines`, with their reason."""
-    return spark.read.parquet(sink).where(F.col("outcome") == "bad").select("file_name", "line_no", "line", "reason")
+    return loaded_lines(spark, kind, sink, "bad").select("file_name", "line_no", "line", "reason")
 
 
 def loaded_ratings(spark: SparkSession, sink: str) -> DataFrame:
@@ -141,7 +146,7 @@ def loaded_ratings(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def quarantined_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    return quarantined_rows(spark, sink)
+    return quarantined_rows(spark, "rating", sink)
 
 
 # --- running aggregates -------------------------------------------------------------------

@@ -2,12 +2,15 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from marquee.operators import ordering
 from marquee.operators.ordering import first_rows, with_group_ordinal, with_row_ordinal
 from marquee.operators.splits import capped_test, with_fold
+from marquee.plans.ordering import user_occurrence_number
 
 
 def test_row_ordinal_follows_order_across_many_partitions(spark):
@@ -61,3 +64,51 @@ def test_capped_test_takes_first_eligible_rows(spark):
 def test_first_rows_keeps_file_order_not_time_order(spark):
     df = spark.createDataFrame([("b", 1, 5), ("a", 2, 9), ("a", 1, 7)], "f string, l bigint, ts bigint")
     assert [(r.position, r.ts) for r in first_rows(df, ["f", "l"], 2).collect()] == [(1, 7), (2, 9)]
+
+
+@pytest.fixture()
+def small_blocks(monkeypatch):
+    """Blocks of 4 lines and chunks of 2 blocks."""
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 2)
+    monkeypatch.setattr(ordering, "CHUNK_BITS", 1)
+
+
+def test_lines_and_users_are_numbered_alike(spark, small_blocks):
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.choice([None, *range(-5, 60)]), rnd.choice([None, 1, 1, 1, 2, 3])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, user_id long").repartition(5)
+    got = ordering.with_line_ordinal(df, "row_id", "user_id").collect()
+    in_order = sorted(got, key=lambda r: r.row_id)
+    assert [r.row_id for r in in_order] == list(range(1, 501))
+    first = lambda x: (x is not None, x)
+    assert [r[:2] for r in in_order] == sorted((r[:2] for r in rows), key=lambda r: (r[0] or "", first(r[1])))
+    seen = {}
+    for r in in_order:
+        seen[r.user_id] = seen.get(r.user_id, 0) + 1
+        assert r.seq == (None if r.user_id is None else seen[r.user_id])
+    some = ordering.with_line_ordinal(df, "row_id", within=(100, 140)).collect()
+    assert sorted(r.row_id for r in some) == list(range(100, 141))
+    only = ordering.with_line_ordinal(df, None, "user_id")
+    assert only.columns == [*df.columns, "seq"] and sorted(r.seq for r in only.collect() if r.user_id == 2) == list(range(1, seen[2] + 1))
+
+
+def test_numbering_reads_the_rows_twice_and_moves_them_at_most_twice(spark, small_root):
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in options}
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    try:
+        numbered = user_occurrence_number(spark, small_root)
+        numbered.collect()
+        plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert plan.count("FileScan") == 2
+    assert sum("line_no" in line for line in _below_exchanges(plan)) <= 2
+
+
+def _below_exchanges(plan: str) -> list[str]:
+    """The operators whose rows the plan's exchanges move."""
+    lines = plan.splitlines()
+    return [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
