@@ -5,7 +5,9 @@ it contains the required share of the template's distinct words.  Words are
 ordered from the globally rarest on; a match must share a word of the short
 prefixes in that order, so only blocks with a rare licence word are looked at,
 and of those the length and position filters drop most before the sets are
-compared.
+compared.  A match counts if its words also stand close together in the template's
+order, and of overlapping matches the template that says more wins: share-alike
+terms contain all words of plain attribution.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
     ("reserved", "All rights reserved; no part of this publication may be reproduced without prior written permission"),
 ]
 
@@ -43,11 +47,35 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
+def place_in_order(template: list[bytes], words: list[bytes], needed: int) -> tuple[int, int] | None:
+    """Start and end of the shortest stretch of ``words`` with at least ``needed`` of the template's words in its order.
+
+    It may be half as long again as the template.
+    """
+    width, best, own = len(template) * 3 // 2, None, set(template)
+    for start in (i for i, word in enumerate(words) if word in own):
+        # Most template words in order so far, for every part of the template.
+        common = [0] * (len(template) + 1)
+        for end, word in enumerate(words[start : start + width], start + 1):
+            if word not in own:
+                continue
+            before = common
+            common = [0]
+            for i, wanted in enumerate(template):
+                common.append(before[i] + 1 if wanted == word else max(before[i + 1], common[i]))
+            if common[-1] >= needed:
+                if best is None or end - start < best[1] - best[0]:
+                    best = start, end
+                break
+    return best
+
+
 class TemplateIndex:
     """Templates with their words in global order, rarest first, and an index of their prefixes."""
 
     def __init__(self, templates: list[tuple[str, str]], frequency: dict[bytes, int], threshold: float):
-        words = [sorted(set(words_of(text.encode())), key=lambda w: (frequency.get(w, 0), w)) for _, text in templates]
+        self.texts = [words_of(text.encode()) for _, text in templates]
+        words = [sorted(set(text), key=lambda w: (frequency.get(w, 0), w)) for text in self.texts]
         everything = sorted({w for template in words for w in template}, key=lambda w: (frequency.get(w, 0), w))
         self.rank = {w: i for i, w in enumerate(everything)}  # words of no template come last
         self.templates = [(label, frozenset(w), max(1, math.ceil(threshold * len(w) - 1e-9))) for (label, _), w in zip(templates, words)]
@@ -56,8 +84,8 @@ class TemplateIndex:
             for place, word in enumerate(template[: len(template) - needed + 1]):
                 self.prefixes.setdefault(word, []).append((number, place))
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of every template that the block's words match."""
+    def matches(self, block: list[bytes]) -> Iterator[tuple[int, int, frozenset[bytes], str, float]]:
+        """Start, end, words, label and containment of every template that the block matches."""
         distinct = set(block)
         known = sorted((w for w in distinct if w in self.rank), key=self.rank.__getitem__)
         met = set()
@@ -69,9 +97,17 @@ class TemplateIndex:
                 if 1 + min(len(known) - place - 1, len(template) - at - 1) < needed:
                     continue  # too few words are left after this one
                 met.add(number)
-                shared = len(template & distinct)
-                if shared >= needed:
-                    yield label, shared / len(template)
+                shared, text = len(template & distinct), self.texts[number]
+                stretch = shared >= needed and place_in_order(text, block, len(text) - len(template) + needed)
+                if stretch:
+                    yield *stretch, template, label, shared / len(template)
+
+
+def strongest(matches: set[tuple]) -> Iterator[tuple[str, float]]:
+    """Label and containment of the matches that no overlapping one with all their words and more outdoes."""
+    for start, end, template, label, contained in matches:
+        if not any(template < other and start < last and first < end for first, last, other, _, _ in matches):
+            yield label, contained
 
 
 def _places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) -> list[tuple[int, str]]:
@@ -96,7 +132,7 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     ignored.  Each template is looked for in blocks of ``block`` words, or of twice
     its own words if that is more.  They start every half block, so every notice
     lies whole in one; a template matches where a block has at least ``threshold``
-    of its distinct words.  Returns one row per input row:
+    of its distinct words, close together and in order.  Returns one row per input row:
     ``doc_id``, ``n_words``, ``n_phrases`` (places of ``phrases``),
     ``first_word`` and ``last_word`` (the first and last of these starts, else
     null), ``phrase_labels`` and ``labels`` (sorted arrays; the latter with those
@@ -130,15 +166,17 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
                 best = 1.0 if found else 0.0
                 own = {label for _, label in found}
                 labels = set(own)
+                met = set()
                 for size, index in indexes:
                     if index.prefixes.keys().isdisjoint(words):
                         continue
                     half = size // 2
                     near = {b for k, w in enumerate(words) if w in index.prefixes for b in (k // half - 1, k // half) if b >= 0}
                     for b in near:
-                        for label, contained in index.matches(words[b * half : b * half + size]):
-                            labels.add(label)
-                            best = max(best, contained)
+                        met |= {(b * half + start, b * half + end, *match) for start, end, *match in index.matches(words[b * half : b * half + size])}
+                for label, contained in strongest(met):
+                    labels.add(label)
+                    best = max(best, contained)
                 starts = [start for start, _ in found]
                 rows.append((len(words), len(found), min(starts, default=None), max(starts, default=None), sorted(own), sorted(labels), best))
             kinds = [pa.int64()] * 4 + [pa.list_(pa.string())] * 2 + [pa.float64()]

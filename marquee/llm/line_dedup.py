@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from marquee.llm.hashing import WORD_BASE, RunHash, mix
 from marquee.llm.repeats import DOCUMENT_KEY, with_document_keys
 from marquee.llm.storage import materialized
+from marquee.llm.texts import let
 
 #: Lines that share a segment are compared in blocks of about this many, so no task holds a whole frequent segment.
 BLOCK = 1024
@@ -217,8 +218,9 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 2, min_chars: in
         F.sum("links").alias("n_links"), F.array_sort(F.collect_set(F.when(gone & (F.col("source") > -(2**63)), F.col("source")))).alias("seen_in"))
     own = with_document_keys(documents, F.struct(*keep).alias("kept_columns"), F.col("text").isNull().alias("none"))
     split = F.split("text", "\n")
+    kept_places = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "dropped")
     rest = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(split, lambda line, at: ~F.array_contains("dropped", at)), "\n"))
+        let(split, lambda own: F.array_join(F.transform(kept_places, lambda place: F.get(own, place)), "\n")))
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return own.join(changes, DOCUMENT_KEY, "left").select(
         "kept_columns.*", F.when(F.col("none"), 0).otherwise(F.size(split)).cast("long").alias("n_lines"), zero("n_copies"), zero("n_similar"), zero("n_links"),

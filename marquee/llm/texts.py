@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 _TEXT = "text to read"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def from_texts(documents: DataFrame, keep: Sequence[str | Column], added: T.StructType, compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``keep`` and the ``added`` columns that ``compute`` makes of the texts of a batch, in UTF-8.
 

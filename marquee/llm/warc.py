@@ -99,14 +99,23 @@ def parse_record(text: bytes) -> tuple:
     return number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"], number(fields.get("WARC-Refers-To")), size, stated, payload
 
 
+def reading_tasks(total: int, cores: int, least: int = 262_144, most: int = 134_217_728) -> int:
+    """Number of tasks that read ``total`` bytes: one per core, unless that gives them under ``least`` or over ``most`` bytes each."""
+    return max(1, -(-total // max(least, min(most, -(-total // cores)))))
+
+
 def read_records(index: DataFrame, folder: str, payloads: bool = True, gap: int = 65_536, chunk: int = 8_000_000) -> DataFrame:
     """Read the records that ``index`` selects from the archives in ``folder``.
 
-    Records are grouped by file and ``chunk`` bytes of it; inside a group they
-    are read in order, and those at most ``gap`` bytes apart in one go.  Without
+    Records are grouped by file and at most ``chunk`` bytes of it; inside a group they
+    are read in order, and those at most ``gap`` bytes apart in one go.  The bytes to
+    read, not the size of the index, decide how many tasks share the groups.  Without
     ``payloads`` that column is null.  URLs come back with unsafe characters
     escaped.
     """
+    total = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = reading_tasks(total, index.sparkSession.sparkContext.defaultParallelism)
+    chunk = max(1, min(chunk, total // tasks))
     place = F.struct("offset", "length")
     ranges = index.groupBy("file", F.floor(F.col("offset") / chunk).alias("chunk")).agg(F.sort_array(F.collect_list(place)).alias("records"))
 
@@ -129,4 +138,4 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True, gap: int
                 if not payloads:
                     columns[-1] = [None] * len(rows)
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], [c.split()[0] for c in RECORD.split(", ")])
-    return ranges.select("file", "records").mapInArrow(read, RECORD)
+    return ranges.select("file", "records").repartition(tasks).mapInArrow(read, RECORD)

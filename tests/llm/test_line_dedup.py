@@ -1,4 +1,5 @@
 import random
+import time
 
 from marquee.llm import line_dedup
 from marquee.llm.line_dedup import join_keys, remove_repeated_lines, within_edits
@@ -67,6 +68,17 @@ def test_lines_match_brute_force(spark, monkeypatch):
     assert remove_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_time_grows_with_the_number_of_lines(spark):
+    seconds = []
+    for count in (40_000, 160_000):
+        rows = [(1, "\n".join(f"The same line again, number {k % 3}." for k in range(count))), (2, "Another text.")]
+        start = time.monotonic()
+        (got,) = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 1").collect()
+        seconds.append(time.monotonic() - start)
+        assert "\n" not in got.kept and got.n_copies + got.n_similar == count - 1
+    assert seconds[1] < 5 * seconds[0] + 5
+
+
 def test_copied_document_leaves_nothing(spark):
     text = "The first line of a letter.\nYes.\n\n\u00a0\nThe last line of a letter."
     rows = [(1, text), (2, text), (3, "Yes.\nA line that nobody wrote before.\nYes."), (4, "Yes."), (5, text + "\nNo.")]

@@ -40,12 +40,22 @@ def test_binomial_tail(spark):
 
 def test_cutoffs_hold_the_risk_per_stratum(spark):
     # Good texts of stratum b often have symbols, so only mild symbol cutoffs are safe there; c has too few labels.
-    rows = [("a", 0.01)] * 5000 + [("b", 0.12 if i % 10 == 0 else 0.01) for i in range(5000)] + [("c", 0.0)] * 50
+    rows = [("a", 0.01)] * 250 + [("b", 0.12 if i % 10 == 0 else 0.01) for i in range(5000)] + [("c", 0.0)] * 50
     good = spark.createDataFrame(rows, "stratum string, symbol_share double").withColumns({n: F.lit(0.0) for n in ("repeat_share", "copied_lines", "word_length")})
     cutoffs = {r.stratum: r.symbol_share_cutoff for r in certified_cutoffs(good, 0.02, 0.95).collect()}
     assert cutoffs == {"a": 0.05, "b": 0.15}
 
 
+def test_rules_share_the_risk(spark):
+    # Each rule alone would reject 1.5 percent of these texts; both together reject too many.
+    share = lambda i, k: 1.0 if i % 200 in (k, k + 1, k + 2) else 0.0
+    rows = [("a", share(i, 0), share(i, 10)) for i in range(20_000)]
+    good = spark.createDataFrame(rows, "stratum string, symbol_share double, repeat_share double").withColumns({n: F.lit(0.0) for n in ("copied_lines", "word_length")})
+    found = certified_cutoffs(good, 0.02, 0.95).collect()
+    assert [(r.symbol_share_cutoff, r.repeat_share_cutoff) for r in found] == [(0.5, None)]
+    assert certified_cutoffs(good, 0.04, 0.95).first().repeat_share_cutoff == 0.08
+
+
 def test_verdicts_and_odd_rows(spark):
     fine = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
     rows = [(i, fine(i), "en") for i in range(2000)] + [(5000, "### " * 3 + fine(1) + " $$$$$$ " * 20, "en"), (5001, None, None), (5001, None, None), (None, fine(3), "xx")]

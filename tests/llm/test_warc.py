@@ -1,4 +1,7 @@
 import gzip
+import random
+
+from pyspark.sql import functions as F
 
 from marquee.llm import warc
 
@@ -25,6 +28,15 @@ def test_round_trip(spark, tmp_path):
     assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")  # members also read as one stream
 
 
+def test_reading_tasks_follow_the_bytes(spark, tmp_path):
+    assert [warc.reading_tasks(total, 8) for total in (0, 1000, 600_000, 4_000_000, 10**9, 10**12)] == [1, 1, 3, 8, 8, 7451]
+    noise = random.Random(1)
+    pages = spark.createDataFrame([(i, "u", noise.randbytes(6000).hex()) for i in range(300)], "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(pages, str(tmp_path)), str(tmp_path))
+    per_task = [r[1] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 4 and sum(per_task) == 300 and max(per_task) <= 150
+
+
 def test_small_payloads_stay_whole(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abcd"), (4, "u", "abcd")], "page_id long, url string, html string")
     index = warc.write_archives(pages, str(tmp_path), same_from_bytes=3)
