@@ -71,16 +71,23 @@ def compare_runs(runs: DataFrame, first_stays: bool) -> DataFrame:
 
     ``first_stays``: the first by document and start isn't repeated, only the later ones are.
     Of equal stretches one stays open and stands for all in the next pass.
+
+    Grouping has two levels.  Counts per seed, combined before they are shuffled, tell which
+    seeds occur again; only those stretches are then dealt by their content.  A
+    short passage with very many different surroundings is so spread over many tasks.
     """
-    alike, seeded = Window.partitionBy("seed", "content"), Window.partitionBy("seed")
-    placed = F.rank().over(alike.orderBy(*DOCUMENT_KEY, "start"))
+    again = runs.groupBy("seed").agg(F.sum("copies").alias("times"), (F.min("content") != F.max("content")).alias("several")).filter("times > 1")
+    met = runs.join(again, "seed", "left").filter("copies = 0 or times is not null")
+    # Copies that their task has combined stay by themselves.
+    alike = Window.partitionBy("content", F.when(F.col("copies") == 0, F.col("seed")))
+    place = F.rank().over(alike.orderBy(*DOCUMENT_KEY, "start"))
     repeated = (F.col("place") > 1) if first_stays else (F.sum("copies").over(alike) > 1)
     return (
-        runs.withColumn("place", placed)
+        met.withColumn("place", place)
         .withColumn("repeated", repeated | (F.col("copies") == 0))
-        .withColumn("open", (F.col("place") == 1) & (F.min("content").over(seeded) != F.max("content").over(seeded)))
+        .withColumn("open", (F.col("place") == 1) & F.coalesce("several", F.lit(False)))
         .filter("repeated or open")
-        .drop("place", "copies")
+        .drop("place", "copies", "times", "several")
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from marquee.llm.components import component_labels
 from marquee.llm.repeats import DOCUMENT_KEY, with_document_keys
+from marquee.llm.skew import join_lookup
 from marquee.llm.storage import materialized
 from marquee.llm.texts import from_texts
 
@@ -160,13 +161,14 @@ def simhash_groups(documents: DataFrame, shingle: int = 3, distance: int = 3, ke
     ``group``, which names the group even without ids, one row per input row.
     """
     marked = materialized(fingerprints(documents, shingle, [F.struct(*keep).alias("kept"), "doc_id"]), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    distinct = materialized(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")), "distinct-fingerprints")
     labels = component_labels(fingerprint_links(distinct, distance))
-    labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
-    groups = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
-    members = labelled.join(groups, "label").select("fingerprint", "component_id", F.col("label").alias("group"))
-    return marked.join(members, "fingerprint").select("kept.*", "fingerprint", "component_id", "group")
+    labelled = materialized(distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", "times", F.coalesce("label", "fingerprint").alias("label")), "labelled-fingerprints")
+    groups = labelled.groupBy("label").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    different, total = labelled.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    members = join_lookup(labelled, groups, "label", "members", different).select("fingerprint", "times", "component_id", F.col("label").alias("group"))
+    return join_lookup(marked, members, "fingerprint", "times", total).select("kept.*", "fingerprint", "component_id", "group")
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:

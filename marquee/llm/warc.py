@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.skew import join_lookup
 from marquee.llm.storage import materialized
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -58,8 +59,8 @@ def write_archives(pages: DataFrame, folder: str, same_from_bytes: int = 0, date
     succeeded.
     """
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("same", F.sha1("payload"))
-    latest = payloads.groupBy("same").agg(F.max("page_id").alias("latest"))
-    rows = payloads.join(latest, "same").select("page_id", "url", "payload", F.when(
+    latest = payloads.groupBy("same").agg(F.max("page_id").alias("latest"), F.count("*").alias("times"))
+    rows = join_lookup(payloads, latest, "same", "times", pages.count()).select("page_id", "url", "payload", F.when(
         (F.length("payload") >= same_from_bytes) & F.col("latest").isNotNull() & ~F.col("latest").eqNullSafe(F.col("page_id")), F.col("latest")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
