@@ -42,7 +42,7 @@ def stream_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final running count of rating rows per item."""
     sink, checkpoint = _folders(spark, "stream-item-counts")
     running = J.item_counts(J.read_stream(spark, tables.table_path(root, "ratings")))
-    J.run_aggregate(running, sink, checkpoint)
+    J.run_aggregate(running, ["item_id"], sink, checkpoint)
     return J.latest_changes(spark, sink, ["item_id"], running.schema)
 
 
@@ -53,7 +53,7 @@ def stream_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Final running per-user rows, first and last rating time and latest load time."""
     sink, checkpoint = _folders(spark, "stream-user-activity")
     running = J.user_activity(J.read_stream(spark, tables.table_path(root, "ratings")))
-    J.run_aggregate(running, sink, checkpoint)
+    J.run_aggregate(running, ["user_id"], sink, checkpoint)
     return J.latest_changes(spark, sink, ["user_id"], running.schema)
 
 
@@ -67,7 +67,7 @@ def stream_hourly_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Final hourly event-time windows of rows and mean valid rating, late rows included."""
     sink, checkpoint = _folders(spark, "stream-hourly-counts")
     running = J.hourly_counts(J.read_stream(spark, tables.table_path(root, "ratings")))
-    J.run_aggregate(running, sink, checkpoint)
+    J.run_aggregate(running, ["window_start"], sink, checkpoint)
     latest = J.latest_changes(spark, sink, ["window_start"], running.schema)
     return latest.select(
         "window_start", "window_end", "n_ratings", F.try_divide("__sum", "__valid").alias("mean_rating")

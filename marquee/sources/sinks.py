@@ -54,6 +54,9 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
 #: Published versions, one row each, below the table; readers of the data skip names that start with an underscore.
 PUBLISHED = "_published"
 
+#: Folders of table versions that this application has written.
+_written_here: set[str] = set()
+
 
 def _published(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """Highest published version of a table and its folder, or None when there is none."""
@@ -84,12 +87,35 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     The rows go to a folder of their own under ``path``, so ``df`` may read the
     table it replaces and an unfinished write is never mixed with a later one.
     When they are complete, one small file names the folder as the new version;
-    readers see the old version until then.  Earlier versions stay untouched.
+    readers see the old version until then.  Earlier versions stay until
+    :func:`expire_versions` is called.
     """
     spark = df.sparkSession
     version = (current_version(spark, path) or 0) + 1
     folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    _written_here.add(f"{path}/{folder}")
     marker = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
     marker.write.mode("append").parquet(f"{path}/{PUBLISHED}")
     return spark.read.schema(df.schema).parquet(f"{path}/{folder}")
+
+
+def expire_versions(spark: SparkSession, path: str, keep: int = 2) -> list[int]:
+    """Delete the data of all but the ``keep`` newest versions of a table; returns the versions deleted.
+
+    Kept versions aren't touched, so they stay readable meanwhile, and a stopped
+    clean-up can be run again.  Only what this application wrote itself is deleted;
+    versions of earlier runs are left to the storage's own retention rules.
+    """
+    if _published(spark, path) is None:
+        return []
+    versions = spark.read.schema("version int, folder string").parquet(f"{path}/{PUBLISHED}").orderBy(F.desc("version")).collect()
+    deleted = []
+    for row in versions[keep:]:
+        folder = f"{path}/{row.folder}"
+        if folder in _written_here:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            _written_here.discard(folder)
+            deleted.append(row.version)
+    return deleted

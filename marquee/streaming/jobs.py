@@ -7,9 +7,9 @@ idempotently:
 
 * append outputs go through the file sink, whose commit log makes each
   micro-batch visible exactly once;
-* running aggregates are written per micro-batch as a change table
-  partitioned by batch id, overwritten (never appended) when a batch is
-  replayed, and read back as the latest value per key.
+* running aggregates are written per micro-batch as changes partitioned by
+  batch id, overwritten (never appended) when a batch is replayed, folded
+  into a snapshot now and then, and read back as the latest value per key.
 
 ``run`` drives a query with the *available now* trigger: it processes all
 input present at start, in as many micro-batches as the source limits allow,
@@ -29,7 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions import columns as C
 from marquee.operators import ingest as I
-from marquee.sources.sinks import read_current, read_written, replace_table
+from marquee.sources.sinks import current_version, read_current, read_written, replace_table
 
 BATCH = "batch_id"
 
@@ -65,26 +65,40 @@ def run(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def change_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: each micro-batch's updated rows go to ``path/batch_id=<id>``.
+def _changes(spark: SparkSession, path: str) -> str:
+    """Folder of the changes since the current snapshot."""
+    return f"{path}/changes-{current_version(spark, f'{path}/snapshot') or 0}"
 
-    A replayed batch overwrites its own folder, so the change table never
-    holds a batch twice.
+
+def change_writer(path: str, key: Sequence[str], fold_after: int = 20) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink of a running aggregate: a snapshot of all keys, and the rows updated since.
+
+    Each micro-batch's rows go to a folder of their own, which a replayed batch
+    overwrites, so no batch counts twice.  Every ``fold_after`` batches the changes
+    are folded into a new snapshot, published as one change, and later batches start
+    an empty set of changes; reading costs as much as there are keys, however long
+    the stream has run.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(path))
+         .partitionBy(BATCH).parquet(_changes(spark, path)))
+        if (batch_id + 1) % fold_after == 0:
+            replace_table(latest_changes(spark, path, key, batch.schema), f"{path}/snapshot")
 
     return write
 
 
 def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key of a change table (the current value of a running aggregate).
+    """The current value of a running aggregate: the newest row per key of its snapshot and changes.
 
     ``schema`` is that of the aggregate; without any input so far there are no rows.
     """
-    changes = read_written(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    changes = read_written(spark, _changes(spark, path), T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    snapshot = read_current(spark, f"{path}/snapshot")
+    if snapshot is not None:
+        changes = changes.unionByName(snapshot.withColumn(BATCH, F.lit(-1).cast("bigint")))
     values = [c for c in changes.columns if c not in (*key, BATCH)]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
     return latest.select(*key, *[F.col(f"__row.{v}").alias(v) for v in values])
@@ -181,9 +195,9 @@ def hourly_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def run_aggregate(aggregate: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a change table."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(change_writer(sink))
+def run_aggregate(aggregate: DataFrame, key: Sequence[str], sink: str, checkpoint: str, fold_after: int = 20) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a snapshot and its changes."""
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(change_writer(sink, key, fold_after))
     return run(writer, checkpoint)
 
 
