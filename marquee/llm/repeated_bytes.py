@@ -110,7 +110,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, seed: int = 4
     keyed = with_document_keys(documents)
     found = materialized(compare_runs(keyed.mapInArrow(_first_digit(length, seed), RUNS), first_stays=False), "repeated-bytes")
     blocks = compare_runs(_reread(keyed, found).mapInArrow(_next_digit(length, block), RUNS), first_stays=False)
-    windows = compare_runs(_reread(keyed, blocks).mapInArrow(_next_digit(length, 1), RUNS), first_stays=False)
+    windows = compare_runs(_reread(keyed, blocks).mapInArrow(_next_digit(length, 1), RUNS), first_stays=False, single=True)
     spans = found.unionByName(blocks).unionByName(windows).filter("repeated")
     texts = keyed.join(stretches_by_document(spans), DOCUMENT_KEY, "left")
     return texts.mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

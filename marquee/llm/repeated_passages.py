@@ -3,8 +3,9 @@
 Seed and extend: every window of a text chooses one short anchor by winnowing,
 so passages that share enough words share an anchor; documents are joined on
 those anchors.  Around an anchor that meets different surroundings the match
-is extended both ways, word by word, and what is repeated over the full
-threshold length is removed.
+is extended to both sides: all windows of the threshold length that reach from it
+to the left and right are compared.  Repeated windows that overlap make up the
+maximal repeats, which are removed.
 """
 
 from __future__ import annotations
@@ -106,6 +107,6 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20, seed: int =
     keyed = with_document_keys(documents)
     found = materialized(compare_runs(keyed.mapInArrow(_seeds(length, seed), RUNS), first_stays=True), "repeated-passages")
     open_texts = keyed.join(stretches_by_document(found.filter("open").distinct()), DOCUMENT_KEY)
-    extended = compare_runs(open_texts.mapInArrow(_extensions(length), RUNS), first_stays=True)
+    extended = compare_runs(open_texts.mapInArrow(_extensions(length), RUNS), first_stays=True, single=True)
     texts = keyed.join(stretches_by_document(found.unionByName(extended).filter("repeated")), DOCUMENT_KEY, "left")
     return texts.mapInArrow(_remove(length), "doc_id long, n_words long, n_removed long, kept string")

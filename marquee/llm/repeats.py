@@ -12,13 +12,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import mix
+from marquee.llm.skew import FREQUENT
+from marquee.llm.storage import materialized
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
+#: Seeds with more stretches than this may be dealt to several tasks.
+FREQUENT_FROM = 1000
+
 #: start, windows and anchor count values from the start of the text; anchor is relative to start.
 #: copies: 0 for a stretch that its own task found to repeat an earlier one, else 1, or 2 if it stands for such copies.
 RUNS = "seed long, content long, id_key long, text_key long, start int, windows int, anchor int, copies int"
@@ -66,29 +71,38 @@ def run_batch(parts: list[tuple[np.ndarray, ...]], id_key: np.ndarray, text_key:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [x.split()[0] for x in RUNS.split(", ")])
 
 
-def compare_runs(runs: DataFrame, first_stays: bool) -> DataFrame:
+def compare_runs(runs: DataFrame, first_stays: bool, single: bool = False) -> DataFrame:
     """Stretches that are repeated as a whole (``repeated``) or may be in part (``open``).
 
     ``first_stays``: the first by document and start isn't repeated, only the later ones are.
-    Of equal stretches one stays open and stands for all in the next pass.
+    Of equal stretches one stays open and stands for all in the next pass.  ``single``:
+    every stretch is one window and its seed says as much as its content, so none stays open.
 
-    Grouping has two levels.  Counts per seed, combined before they are shuffled, tell which
-    seeds occur again; only those stretches are then dealt by their content.  A
-    short passage with very many different surroundings is so spread over many tasks.
+    Stretches are dealt by seed.  The most frequent seeds, short passages with very many
+    different surroundings, are looked up in place and their stretches dealt by content,
+    so these are spread over many tasks too.
     """
-    again = runs.groupBy("seed").agg(F.sum("copies").alias("times"), (F.min("content") != F.max("content")).alias("several")).filter("times > 1")
-    met = runs.join(again, "seed", "left").filter("copies = 0 or times is not null")
-    # Copies that their task has combined stay by themselves.
-    alike = Window.partitionBy("content", F.when(F.col("copies") == 0, F.col("seed")))
-    place = F.rank().over(alike.orderBy(*DOCUMENT_KEY, "start"))
-    repeated = (F.col("place") > 1) if first_stays else (F.sum("copies").over(alike) > 1)
-    return (
-        met.withColumn("place", place)
-        .withColumn("repeated", repeated | (F.col("copies") == 0))
-        .withColumn("open", (F.col("place") == 1) & F.coalesce("several", F.lit(False)))
-        .filter("repeated or open")
-        .drop("place", "copies", "times", "several")
-    )
+    def judged(rows: DataFrame, alike: WindowSpec, several: Column) -> DataFrame:
+        place = F.rank().over(alike.orderBy(*DOCUMENT_KEY, "start"))
+        repeated = (F.col("place") > 1) if first_stays else (F.sum("copies").over(alike) > 1)
+        return (
+            rows.withColumn("place", place)
+            .withColumn("repeated", repeated | (F.col("copies") == 0))
+            .withColumn("open", (F.col("place") == 1) & several)
+            .filter("repeated or open")
+            .drop("place", "copies")
+        )
+
+    seeded = Window.partitionBy("seed")
+    by_seed = lambda rows: judged(rows, Window.partitionBy("seed", "content"), F.min("content").over(seeded) != F.max("content").over(seeded))
+    if single:
+        return by_seed(runs)
+    counted = runs.groupBy("seed").agg(F.count("*").alias("times")).filter(F.col("times") > FREQUENT_FROM)
+    frequent = materialized(counted.orderBy(F.desc("times")).limit(FREQUENT).select("seed"), "frequent-seeds")
+    if frequent.isEmpty():
+        return by_seed(runs)
+    rest = by_seed(runs.join(F.broadcast(frequent), "seed", "left_anti"))
+    return rest.unionByName(judged(runs.join(F.broadcast(frequent), "seed"), Window.partitionBy("content"), F.lit(True)))
 
 
 def stretches_by_document(runs: DataFrame) -> DataFrame:

@@ -5,10 +5,17 @@ from collections import defaultdict
 
 import pytest
 
+from marquee.llm import repeats
 from marquee.llm.repeated_bytes import remove_repeated_bytes
 from marquee.llm.repeated_passages import remove_repeated_passages
 
 
+@pytest.fixture(params=[1000, 2], autouse=True)
+def frequent_from(request, monkeypatch):
+    """Also with nearly all seeds counted as frequent."""
+    monkeypatch.setattr(repeats, "FREQUENT_FROM", request.param)
+
+
 def corpus(seed: int) -> list[tuple]:
     """Texts made up for the test: shared passages, copies, near copies, odd rows."""
     rnd = random.Random(seed)
