@@ -49,6 +49,21 @@ FROM purchases GROUP BY product
 """
 
 
+def pairs_by_buyer(bought: DataFrame, block: int = 2000) -> DataFrame:
+    """(product, other_product) once for every buyer of both, the smaller name first.
+
+    ``bought`` has distinct (buyer, product) rows.  The products of a buyer with more than
+    ``block`` are cut into blocks, and every two blocks meet under a key of their own, so
+    one buyer's pairs are spread over many tasks.
+    """
+    sizes = bought.groupBy("buyer").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    dealt = bought.join(sizes, "buyer").withColumn("own", F.pmod(F.xxhash64("product"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = dealt.select("buyer", "product", F.col("own").alias("i"), every.alias("j"))
+    right = dealt.select("buyer", F.col("product").alias("other_product"), every.alias("i"), F.col("own").alias("j"))
+    return left.join(right, ["buyer", "i", "j"]).where(F.col("product") < F.col("other_product")).select("product", "other_product")
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Per ordered pair of products with common buyers: how many, confidence and lift.
 
@@ -58,8 +73,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     p = tables.purchases(spark, root).where(F.col("product").isNotNull() & ~F.coalesce(F.col("price") < 0, F.lit(False)))
     bought = p.select(C.normalized_text("user_name").alias("buyer"), "product").distinct()
     buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    pairs = bought.join(bought.withColumnRenamed("product", "other_product"), "buyer").where(F.col("product") < F.col("other_product")) \
-        .groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("n_both"))
+    pairs = pairs_by_buyer(bought.where(F.col("buyer").isNotNull())).groupBy("product", "other_product").agg(F.count(F.lit(1)).alias("n_both"))
     mirrored = pairs.unionByName(pairs.select(F.col("product").alias("other_product"), F.col("other_product").alias("product"), "n_both"))
     counted = mirrored.join(buyers, "product").join(
         buyers.select(F.col("product").alias("other_product"), F.col("n").alias("n_other")), "other_product")
