@@ -1,11 +1,11 @@
 """Remove every byte run that occurs more than once in a corpus.
 
-The method is a depth-limited radix sort of suffixes.  Suffixes are never
-ordered further than ``length`` bytes, most significant digit first, and a
-suffix leaves as soon as its digits so far are its own.  After the last digit
-the equal groups are exactly the repeated windows of ``length`` bytes.
+Windows of ``length`` bytes are grouped by hashed parts of them, here called
+digits, from coarse to fine, and leave as soon as a digit is their own.  After
+the last digit the equal groups are exactly the repeated windows.  Windows are
+grouped only, never put in order.
 
-Digits are chosen so that neighbouring suffixes share them and travel as one
+Digits are chosen so that neighbouring windows share them and travel as one
 row: the first digit is the window's anchor, the smallest of its short byte
 runs by hash; the second is the part common to a block of neighbouring
 windows around that anchor; the last is the whole window.

@@ -1,11 +1,10 @@
 """Remove passages that a corpus has already shown once, keeping the first.
 
-Seed and extend: every window of a text chooses one short anchor by winnowing,
-so passages that share enough words share an anchor; documents are joined on
-those anchors.  Around an anchor that meets different surroundings the match
-is extended to both sides: all windows of the threshold length that reach from it
-to the left and right are compared.  Repeated windows that overlap make up the
-maximal repeats, which are removed.
+Every window of a text chooses one short anchor by winnowing, so passages that
+share enough words share an anchor; texts meet on those anchors.  Around an
+anchor that meets different surroundings, all windows of the threshold length
+that contain it are compared by their hashes.  Repeated windows that overlap
+make up the longer repeats, which are removed.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ def _seeds(length: int, seed: int):
 
 
 def _extensions(length: int):
-    """Every full-length window that reaches from the seed to either side."""
+    """Every full-length window of the open stretches."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             document, start, windows, anchor = runs_of(batch)
