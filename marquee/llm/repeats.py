@@ -21,7 +21,7 @@ from marquee.llm.storage import materialized
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
-#: Seeds with more stretches than this may be dealt to several tasks.
+#: Seeds with more stretches than this may be dealt to several tasks, and their stretches never meet in one worker's memory.
 FREQUENT_FROM = 1000
 
 #: start, windows and anchor count values from the start of the text; anchor is relative to start.
@@ -74,6 +74,8 @@ def run_batch(parts: list[tuple[np.ndarray, ...]], id_key: np.ndarray, text_key:
 def compare_runs(runs: DataFrame, first_stays: bool, single: bool = False) -> DataFrame:
     """Stretches that are repeated as a whole (``repeated``) or may be in part (``open``).
 
+    ``frequent`` marks those whose seed has more than ``FREQUENT_FROM`` stretches.
+
     ``first_stays``: the first by document and start isn't repeated, only the later ones are.
     Of equal stretches one stays open and stands for all in the next pass.  ``single``:
     every stretch is one window and its seed says as much as its content, so none stays open.
@@ -82,19 +84,22 @@ def compare_runs(runs: DataFrame, first_stays: bool, single: bool = False) -> Da
     different surroundings, are looked up in place and their stretches dealt by content,
     so these are spread over many tasks too.
     """
-    def judged(rows: DataFrame, alike: WindowSpec, several: Column) -> DataFrame:
+    def judged(rows: DataFrame, alike: WindowSpec, several: Column, frequent: Column) -> DataFrame:
         place = F.rank().over(alike.orderBy(*DOCUMENT_KEY, "start"))
         repeated = (F.col("place") > 1) if first_stays else (F.sum("copies").over(alike) > 1)
         return (
             rows.withColumn("place", place)
             .withColumn("repeated", repeated | (F.col("copies") == 0))
             .withColumn("open", (F.col("place") == 1) & several)
+            .withColumn("frequent", frequent)
             .filter("repeated or open")
             .drop("place", "copies")
         )
 
     seeded = Window.partitionBy("seed")
-    by_seed = lambda rows: judged(rows, Window.partitionBy("seed", "content"), F.min("content").over(seeded) != F.max("content").over(seeded))
+    by_seed = lambda rows: judged(
+        rows, Window.partitionBy("seed", "content"), F.min("content").over(seeded) != F.max("content").over(seeded),
+        F.count("*").over(seeded) > FREQUENT_FROM)
     if single:
         return by_seed(runs)
     counted = runs.groupBy("seed").agg(F.count("*").alias("times")).filter(F.col("times") > FREQUENT_FROM)
@@ -102,7 +107,7 @@ def compare_runs(runs: DataFrame, first_stays: bool, single: bool = False) -> Da
     if frequent.isEmpty():
         return by_seed(runs)
     rest = by_seed(runs.join(F.broadcast(frequent), "seed", "left_anti"))
-    return rest.unionByName(judged(runs.join(F.broadcast(frequent), "seed"), Window.partitionBy("content"), F.lit(True)))
+    return rest.unionByName(judged(runs.join(F.broadcast(frequent), "seed"), Window.partitionBy("content"), F.lit(True), F.lit(True)))
 
 
 def stretches_by_document(runs: DataFrame) -> DataFrame:
