@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import catalogue, tastes
 from marquee.sources import tables
-from marquee.sources.sinks import read_current
+from marquee.sources.sinks import current_version, read_current
 
 
 def test_mart_and_rejected_lines(spark, odd_root, tmp_path):
@@ -20,6 +20,20 @@ def test_mart_and_rejected_lines(spark, odd_root, tmp_path):
     assert rejected.where("reason = 'null_key'").count() == bad
 
 
+def test_refreshing_again_changes_nothing(spark, odd_root, tmp_path):
+    out = str(tmp_path)
+    first = catalogue.refresh_rating_mart(spark, odd_root, out)
+    kinds = {r.change for r in first.select("change").distinct().collect()}
+    assert kinds & {"new", "changed"}
+    stored = read_current(spark, f"{out}/mart")
+    assert stored.count() == first.count()
+    assert read_current(spark, f"{out}/mart_changes").count() == first.where("change != 'same'").count()
+    before = [current_version(spark, f"{out}/{name}") for name in ("mart", "mart_changes", "quarantine")]
+    again = catalogue.refresh_rating_mart(spark, odd_root, out)
+    assert [r.change for r in again.select("change").distinct().collect()] == ["same"]
+    assert [current_version(spark, f"{out}/{name}") for name in ("mart", "mart_changes", "quarantine")] == before
+
+
 def test_merged_titles_leave_no_replaced_item(spark, odd_root, tmp_path):
     merged = catalogue.merge_duplicate_titles(spark, odd_root, str(tmp_path))
     replaced, titles = (read_current(spark, f"{tmp_path}/{name}") for name in ("replaced_items", "titles"))
