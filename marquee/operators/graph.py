@@ -62,7 +62,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         items = (e.join(users, "user_id").groupBy("item_id").agg(F.min("label").alias("label"))
                  .checkpoint(eager=True))
         hop = (e.join(items, "item_id").groupBy("user_id").agg(F.min("label").alias("label")))
-        parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("__parent"))
+        # Few labels stay in use, so their parents soon fit a broadcast and one shared label is no hot key.
+        parent = hop.select("label").distinct().join(hop.select(F.col("user_id").alias("label"), F.col("label").alias("__parent")), "label")
         new_users = (hop.join(parent, "label", "left")
                      .select("user_id", F.least("label", F.coalesce("__parent", "label")).alias("label"))
                      .checkpoint(eager=True))
