@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +29,12 @@ from marquee.sources.sinks import replace_table
 VALID = "rating IN (1, 2, 3, 4, 5)"
 SEED = 20160523
 
+#: Users whose tastes are compared with the sets of genres in one task, and cells of such a comparison held at once.
+USERS_PER_CHUNK, SCORED_TOGETHER = 8192, 1 << 22
+
+# Python workers receive this module's functions by value, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def genres_by_title(titles: DataFrame, genres: DataFrame) -> DataFrame:
     """(item_id, genre_ids) of every title; an empty array where it has no genre."""
@@ -76,6 +89,40 @@ FROM o GROUP BY user_id
 """
 
 
+def _nearest_sets(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def nearest(taste: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        users, user = np.unique(taste["user_id"].to_numpy(), return_inverse=True)
+        genres, genre = np.unique(taste["genre_id"].to_numpy(), return_inverse=True)
+        counts, members = np.zeros((len(users), len(genres))), np.zeros((len(genres), len(sets)))
+        counts[user, genre] = taste["n"]
+        for place, ids in enumerate(sets["genre_ids"]):
+            members[np.isin(genres, ids), place] = 1
+        sizes, found = np.sqrt(sets["genre_ids"].map(len).to_numpy()), []
+        step = max(1, SCORED_TOGETHER // max(1, len(sets)))
+        for start in range(0, len(users), step):
+            dot = counts[start:start + step] @ members
+            score = dot / sizes / np.linalg.norm(counts[start:start + step], axis=1)[:, None]
+            least = np.partition(score, -k, axis=1)[:, -k] if len(sets) > k else np.zeros(len(score))
+            # Scores are rounded to 9 digits later, so nearly equal ones stay.
+            row, place = np.nonzero((dot > 0) & (score >= least[:, None] - 1e-8))
+            found.append(pd.DataFrame({"user_id": users[start + row], "genre_ids": sets["genre_ids"].to_numpy()[place], "dot": dot[row, place].astype(np.int64)}))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "genre_ids": [], "dot": []})
+
+    return nearest
+
+
+def nearest_sets(taste: DataFrame, sets: DataFrame, k: int) -> DataFrame:
+    """(user_id, genre_ids, dot): per user, the k sets of genres closest to their taste and all that tie with them.
+
+    Users are scored in chunks, so pairs of a user and a set only become rows when they are among the closest.
+    """
+    chunks = max(1, math.ceil(taste.select("user_id").distinct().count() / USERS_PER_CHUNK))
+    chunk = F.pmod(F.xxhash64("user_id"), F.lit(chunks)).alias("chunk")
+    dealt = sets.crossJoin(taste.sparkSession.range(chunks).select(F.col("id").alias("chunk")))
+    return taste.select("*", chunk).groupBy("chunk").cogroup(dealt.groupBy("chunk")).applyInPandas(
+        _nearest_sets(k), "user_id long, genre_ids array<int>, dot long")
+
+
 def recommend_new_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per user, the titles without any rating whose genres are closest to those of the user's liked titles.
 
@@ -92,8 +139,7 @@ def recommend_new_titles(spark: SparkSession, root: str, k: int = 10) -> DataFra
         F.array_sort(F.collect_list("genre_id")).alias("genre_ids"))
     best_ids = Window.partitionBy("genre_ids").orderBy("item_id")
     offered = new.withColumn("place", F.row_number().over(best_ids)).where(F.col("place") <= k).drop("place")
-    sets = offered.select("genre_ids").distinct().select("genre_ids", F.explode("genre_ids").alias("genre_id"))
-    scored = taste.join(sets, "genre_id").groupBy("user_id", "genre_ids").agg(F.sum("n").alias("dot")).join(length, "user_id").select(
+    scored = nearest_sets(taste, offered.select("genre_ids").distinct(), k).join(length, "user_id").select(
         "user_id", "genre_ids", F.round(F.col("dot") / (F.col("length") * F.sqrt(F.size("genre_ids"))), 9).alias("score"))
     by_score = Window.partitionBy("user_id").orderBy(F.desc("score"))
     near = scored.withColumn("place", F.rank().over(by_score)).where((F.col("place") <= k) & (F.col("score") > 0))
