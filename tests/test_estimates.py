@@ -203,3 +203,14 @@ def test_stratified_quotas_are_exact_even_when_candidates_fall_short(spark):
                .groupBy("user_id").count().collect()}
         sizes = {u: sum(1 for uu, _ in rows if uu == u) for u in {u for u, _ in rows}}
         assert all(int(0.1 * n) <= got.get(u, 0) <= int(0.1 * n) + 1 for u, n in sizes.items())
+
+
+def test_latent_factors_take_ids_of_any_size(spark):
+    # Invented ratings; the second set has the same ones under ids beyond 32 bits.
+    pairs = [(u, i, float((u * i) % 5 + 1)) for u in range(1, 13) for i in range(1, 16) if (u * 7 + i) % 3]
+    far = 10**10
+    lists = []
+    for shift in (0, far):
+        rows = spark.createDataFrame([(u + shift, i + shift, r) for u, i, r in pairs], "user_id long, item_id long, rating double").coalesce(1)
+        lists.append({(r.user_id - shift, r["rank"]): (r.item_id - shift, round(r.score, 4)) for r in recommend.als_unrated(rows, rows, 3).collect()})
+    assert lists[0] and lists[0] == lists[1]
