@@ -112,3 +112,11 @@ def _below_exchanges(plan: str) -> list[str]:
     """The operators whose rows the plan's exchanges move."""
     lines = plan.splitlines()
     return [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+
+
+def test_numbering_spreads_large_tables_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 50)
+    df = spark.range(1000).select(F.format_string("f%d", F.col("id") % 2).alias("file_name"), (F.col("id") * 40_000).alias("line_no"))
+    numbered = ordering.with_line_ordinal(df, "row_id")
+    assert max(len(rows) for rows in numbered.rdd.glom().collect()) < 250
+    assert sorted(r.row_id for r in numbered.collect()) == list(range(1, 1001))
