@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import range_layout, with_group_ordinal
+from marquee.operators.ordering import range_layout, task_count, with_group_ordinal
 
 _PID = "__pid"
 _TIE = "__tie"
@@ -26,8 +26,8 @@ def with_sessions(events: DataFrame, user: str, time: str, gap: int, name: str =
     Rows with a null user or time are left out.
     """
     rows = events.where(F.col(user).isNotNull() & F.col(time).isNotNull())
-    laid = range_layout(rows, [user, time], partitions)
-    cell = [user, _PID]
+    tasks, cell = partitions or task_count(rows), [user, _PID]
+    laid = range_layout(rows, [user, time], tasks).repartition(tasks, *cell)
     earlier = Window.partitionBy(user).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     cells = laid.groupBy(*cell).agg(F.max(time).alias("__last")).select(
         *cell, F.max("__last").over(earlier).alias("__before"))
