@@ -92,6 +92,20 @@ def test_lines_and_users_are_numbered_alike(spark, small_blocks):
     assert only.columns == [*df.columns, "seq"] and sorted(r.seq for r in only.collect() if r.user_id == 2) == list(range(1, seen[2] + 1))
 
 
+def test_only_large_groups_are_cut_into_blocks(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(ordering, "GROUP_ROWS", 50)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 50)
+    rows = [("f", n, 1 if n % 2 else n % 40) for n in range(600)]
+    numbered = ordering.with_line_ordinal(spark.createDataFrame(rows, "file_name string, line_no long, user_id long"), "row_id", "user_id")
+    tasks = numbered.rdd.glom().collect()
+    holding = {user: sum(any(r.user_id == user for r in task) for task in tasks) for user in range(0, 40)}
+    assert holding[1] > 5 and all(holding[user] == 1 for user in range(0, 40, 2))
+    seen = {}
+    for r in sorted((r for task in tasks for r in task), key=lambda r: r.row_id):
+        seen[r.user_id] = seen.get(r.user_id, 0) + 1
+        assert r.seq == seen[r.user_id]
+
+
 def test_numbering_reads_the_rows_twice_and_moves_them_at_most_twice(spark, small_root):
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k, None) for k in options}
