@@ -134,3 +134,8 @@ def test_numbering_spreads_large_tables_over_more_tasks(spark, monkeypatch):
     numbered = ordering.with_line_ordinal(df, "row_id")
     assert max(len(rows) for rows in numbered.rdd.glom().collect()) < 250
     assert sorted(r.row_id for r in numbered.collect()) == list(range(1, 1001))
+
+
+def test_numbered_ratings_carry_no_line_names(spark, small_root):
+    from marquee.plans.ordering import sequenced_ratings
+    assert sequenced_ratings(spark, small_root).columns == ["row_id", "user_id", "item_id", "rating", "ts", "seq"]
