@@ -214,3 +214,21 @@ def test_latent_factors_take_ids_of_any_size(spark):
         rows = spark.createDataFrame([(u + shift, i + shift, r) for u, i, r in pairs], "user_id long, item_id long, rating double").coalesce(1)
         lists.append({(r.user_id - shift, r["rank"]): (r.item_id - shift, round(r.score, 4)) for r in recommend.als_unrated(rows, rows, 3).collect()})
     assert lists[0] and lists[0] == lists[1]
+
+
+def test_best_unrated_items_over_several_blocks(spark, monkeypatch):
+    from marquee.operators import factors
+    for name, size in (("USER_BLOCK", 7), ("ITEM_BLOCK", 20), ("BATCH", 3), ("LONGEST", 6)):
+        monkeypatch.setattr(factors, name, size)
+    rnd = np.random.default_rng(3)
+    vectors = {name: rnd.integers(-4, 5, (n, 3)).astype(float) for name, n in (("user", 30), ("item", 60))}
+    # User 0 has rated all but four items, user 1 all of them.
+    rated = {(u, i) for u in range(30) for i in range(60) if u == 1 or (u == 0 and i > 3) or rnd.random() < 0.2}
+    users, items = (spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors[name])], "id int, features array<float>") for name in ("user", "item"))
+    got = {(r.user, r["rank"]): (r.item, r.score) for r in factors.best_unrated(users, items, spark.createDataFrame(sorted(rated), "user int, item int"), 5).collect()}
+    scores = vectors["user"] @ vectors["item"].T
+    expected = {}
+    for u in range(30):
+        left = sorted((-scores[u, i], i) for i in range(60) if (u, i) not in rated)[:5]
+        expected |= {(u, rank): (i, -s) for rank, (s, i) in enumerate(left, 1)}
+    assert got == expected
