@@ -232,3 +232,15 @@ def test_best_unrated_items_over_several_blocks(spark, monkeypatch):
         left = sorted((-scores[u, i], i) for i in range(60) if (u, i) not in rated)[:5]
         expected |= {(u, rank): (i, -s) for rank, (s, i) in enumerate(left, 1)}
     assert got == expected
+
+
+def test_holdout_error_of_ids_beyond_32_bits(spark, tmp_path):
+    found = []
+    for shift in (0, 10**10):
+        # Invented ratings: 12 users with 25 rows each, so some are left to train on.
+        rows = [("f", 25 * u + i, u + shift, (u + i) % 30 + shift, float((u * i) % 5 + 1), i) for u in range(12) for i in range(25)]
+        spark.createDataFrame(rows, "file_name string, line_no long, user_id long, item_id long, rating double, ts long").write.parquet(
+            f"{tmp_path}/{shift}/ratings.parquet")
+        found.append(recommend.als_holdout_rmse(spark, f"{tmp_path}/{shift}").first())
+    assert found[0].n_test == 120
+    assert np.allclose(found[0], found[1], atol=0.01)
