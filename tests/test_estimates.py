@@ -175,6 +175,27 @@ def test_chunked_similarity_equals_single_chunk(spark, small_root):
     assert cosine_neighbors(cur.limit(0), 10).count() == 0
 
 
+def test_items_linked_by_very_active_users(spark, monkeypatch):
+    from marquee.operators import similarity
+    monkeypatch.setattr(similarity, "BUSY_ITEMS", 100)
+    monkeypatch.setattr(similarity, "BATCH_PRODUCTS", 50)
+    rnd = np.random.default_rng(5)
+    # Invented ratings: users 0 and 1 have rated most of the 300 items, 60 others a few each; some items have no other rater.
+    matrix = np.zeros((62, 300), int)
+    for u in range(62):
+        some = rnd.random(300) < (0.9, 0.7)[u] if u < 2 else (rnd.random(300) < 0.02) & (np.arange(300) % 3 > 0)
+        matrix[u, some] = rnd.integers(1, 6, some.sum())
+    rows = [(int(u), int(i) + 1000, float(matrix[u, i])) for u, i in zip(*np.nonzero(matrix))]
+    got = {(r.item_id - 1000, r["rank"]): (r.neighbor_id - 1000, r.similarity, r.n_common) for r in similarity.cosine_neighbors(
+        spark.createDataFrame(rows, "user_id long, item_id long, rating double"), 4, block=40).collect()}
+    norm, dot, common = np.sqrt((matrix**2).sum(0)), matrix.T @ matrix, (matrix > 0).T.astype(int) @ (matrix > 0)
+    expected = {}
+    for i in range(300):
+        near = sorted((-dot[i, j] / (norm[i] * norm[j]), j) for j in range(300) if j != i and common[i, j])[:4]
+        expected |= {(i, rank): (j, -s, common[i, j]) for rank, (s, j) in enumerate(near, 1)}
+    assert got == expected
+
+
 def test_ranking_quality_matches_hand_count(spark):
     from marquee.plans.recommend import ranking_quality
     recommended = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 12)], "user_id bigint, item_id bigint")
