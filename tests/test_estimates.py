@@ -265,3 +265,15 @@ def test_holdout_error_of_ids_beyond_32_bits(spark, tmp_path):
         found.append(recommend.als_holdout_rmse(spark, f"{tmp_path}/{shift}").first())
     assert found[0].n_test == 120
     assert np.allclose(found[0], found[1], atol=0.01)
+
+
+def test_ranking_quality_of_ids_beyond_32_bits(spark, tmp_path):
+    found = []
+    for shift in (0, 10**10):
+        # Invented ratings: 12 users with 25 rows each of 40 items.
+        rows = [("f", 25 * u + i, u + shift, (3 * u + i) % 40 + shift, float((u * i) % 5 + 1), i) for u in range(12) for i in range(25)]
+        spark.createDataFrame(rows, "file_name string, line_no long, user_id long, item_id long, rating double, ts long").write.parquet(
+            f"{tmp_path}/{shift}/ratings.parquet")
+        found.append({r.method: r for r in recommend.recommendation_precision_at_10(spark, f"{tmp_path}/{shift}").collect()})
+    assert found[0]["popularity"] == found[1]["popularity"]
+    assert found[0]["als"].n_users == found[1]["als"].n_users == 12
