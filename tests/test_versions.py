@@ -33,3 +33,9 @@ def test_current_members_are_those_of_one_merge(spark, odd_root, tmp_path):
     ingest.expire_table_versions(spark, odd_root, table)
     rows = lambda df: sorted(map(tuple, df.select("user_id", "age", "gender", "occupation", "zip_code").collect()), key=str)
     assert rows(sinks.read_current(spark, table)) == rows(ingest.upsert_members(spark, odd_root))
+
+
+def test_partitioned_tables_have_few_files(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "id % 5 AS part")
+    table = sinks.replace_table(rows, str(tmp_path), partition_by=["part"])
+    assert len(table.inputFiles()) == 5 and table.count() == 4000
