publish_research_release: current ratings are found in one shuffle and once only

Symptom: the query wrote 614 MB and read 827 MB of shuffle data over 0.11 GB of tables.
Evidence: all ratings were shuffled by delivered line (179 MB) only to count versions that the release doesn't use, then again by user and item (204 MB), and that second shuffle was read twice, to count each user's ratings and to return them.
Fix: current_ratings can leave the versions out and then needs one shuffle; the release checkpoints the current ratings before it counts them, not after.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 900 s, shuffle 5.38 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.15 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 5416 -> 4653 s, shuffle 46.52 -> 31.44 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.84 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 808 -> 844 MB; with hot keys, at 1 GB of input CPU 924 -> 778 s, shuffle 4.59 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -17,11 +17,15 @@ from marquee.sources.sinks import replace_table, tsv_line
 
 
 def releasable_ratings(ratings: DataFrame, members: DataFrame, titles: DataFrame, min_ratings: int) -> DataFrame:
-    """Current valid ratings of known titles by users with complete demographics and at least ``min_ratings`` of them."""
-    kept = current_ratings(ratings).where(C.is_valid_rating("rating") & F.col("ts").isNotNull()).join(titles, "item_id", "left_semi").join(
-        complete_members(members), "user_id", "left_semi")
+    """Current valid ratings of known titles by users with complete demographics and at least ``min_ratings`` of them.
+
+    The current ratings are checkpointed, as they are both counted and returned.
+    """
+    current = current_ratings(ratings, count_versions=False).where(C.is_valid_rating("rating") & F.col("ts").isNotNull())
+    kept = current.join(titles, "item_id", "left_semi").select(
+        "user_id", "item_id", F.col("rating").cast("int").alias("rating"), "ts").checkpoint()
     busy = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_ratings)
-    return kept.join(busy, "user_id", "left_semi").select("user_id", "item_id", F.col("rating").cast("int").alias("rating"), "ts")
+    return kept.join(busy.join(complete_members(members), "user_id", "left_semi"), "user_id", "left_semi")
 
 
 def _renumbered(ids: DataFrame, key: str, salt: str, path: str) -> DataFrame:
@@ -48,7 +52,7 @@ def publish_research_release(spark: SparkSession, root: str, release_dir: str |
     release_dir, map_dir = release_dir or scratch_folder(spark, "research-release"), map_dir or scratch_folder(spark, "research-ids")
     members, titles, salt = tables.members(spark, root), tables.titles(spark, root), uuid.uuid4().hex
     checkpoint_root(spark)
-    kept = releasable_ratings(tables.ratings(spark, root), members, titles, min_ratings).checkpoint()
+    kept = releasable_ratings(tables.ratings(spark, root), members, titles, min_ratings)
     users = _renumbered(kept, "user_id", salt, f"{map_dir}/users")
     items = _renumbered(kept, "item_id", salt, f"{map_dir}/items")
     released = kept.join(users.withColumnRenamed("number", "user"), "user_id").join(items.withColumnRenamed("number", "item"), "item_id").select(

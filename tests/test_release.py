@@ -2,8 +2,9 @@
 
 import pytest
 
-from marquee.plans.quality import ACTIVE_USER_RATINGS_SQL, LATEST_RATING_PER_USER_ITEM_SQL
-from marquee.plans.release import publish_research_release
+from marquee.plans.quality import ACTIVE_USER_RATINGS_SQL, LATEST_RATING_PER_USER_ITEM_SQL, current_ratings
+from marquee.plans.release import publish_research_release, releasable_ratings
+from marquee.sources import tables
 from marquee.sources.sinks import read_current
 from tests.conftest import data_dir
 from tests.oracle import duck
@@ -31,3 +32,24 @@ def test_original_ids_give_the_kept_ratings(spark, tables, tmp_path):
     assert sorted(int(x.split("|")[0]) for x in lines("members")) == sorted(users)
     assert {int(x.split("|")[0]) for x in lines("titles")} == set(items)
     assert all(x.count("|") == 23 for x in lines("titles"))
+
+
+def test_current_ratings_without_versions_take_one_shuffle(spark):
+    rows = [  # invented: user, item, rating, ts, load, file, line
+        (1, 1, 2.0, None, 9, "f", 1), (1, 1, 3.0, -5, 1, "f", 2),  # a rating without a time is the oldest
+        (1, 2, 1.0, 7, 1, "f", 3), (1, 2, 4.0, 7, 2, "a", 1), (1, 2, 4.0, 7, 2, "a", 1),  # the later load, delivered twice
+        (2, 1, 5.0, 7, 1, "a", 9), (2, 1, None, 7, 1, "b", 1),  # the last line, without a value
+        (None, 1, 5.0, 7, 1, "b", 2), (1, None, 5.0, 7, 1, "b", 3), (3, 3, 0.0, None, 1, "b", 4)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long, load long, file_name string, line_no long").selectExpr(
+        "*", "timestamp_seconds(load) AS loaded_at")
+    current = current_ratings(ratings, count_versions=False)
+    expected = {(1, 1, 3.0, -5), (1, 2, 4.0, 7), (2, 1, None, 7), (3, 3, 0.0, None)}
+    assert {tuple(r) for r in current.collect()} == {tuple(r)[:4] for r in current_ratings(ratings).collect()} == expected
+    assert current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_stored_ratings_are_worked_through_once(spark, small_root):
+    ratings, members, titles = (tables.read_table(spark, small_root, name) for name in ("ratings", "members", "titles"))
+    kept = releasable_ratings(ratings, members, titles, 20)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "members.parquet" in plan and "ratings.parquet" not in plan
