@@ -1,6 +1,7 @@
 """Distributed numbering: global positions, per-group sequences and top-n, against plain Python."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -139,3 +140,9 @@ def test_numbering_spreads_large_tables_over_more_tasks(spark, monkeypatch):
 def test_numbered_ratings_carry_no_line_names(spark, small_root):
     from marquee.plans.ordering import sequenced_ratings
     assert sequenced_ratings(spark, small_root).columns == ["row_id", "user_id", "item_id", "rating", "ts", "seq"]
+
+
+def test_users_are_moved_without_a_copy_of_their_id(spark, small_root):
+    from marquee.plans.ordering import sequenced_ratings
+    plan = sequenced_ratings(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, __file#", plan)
